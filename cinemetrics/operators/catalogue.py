@@ -16,8 +16,9 @@ from cinemetrics.functions import bracket_year_match, genre_contains, genre_toke
 
 
 def distinct_movies(movies: DataFrame) -> DataFrame:
-    """One row per movie id (stored copies of a row collapse)."""
-    return movies.dropDuplicates(["movie_id"])
+    """One row per movie id: stored copies of a row are identical in every
+    column, so a plain distinct collapses them with a hash aggregate."""
+    return movies.distinct()
 
 
 def catalogue_ids(movies: DataFrame) -> DataFrame:
