@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from cinemetrics.operators.catalogue import catalogue_ids, movie_genres
 
-# Relative standard deviation of the HyperLogLog++ sketches.
+# Relative standard deviation of the HyperLogLog++ sketches: finer for the one
+# feed-wide count, coarser (4x smaller buffers) for the per-genre counts.
 DISTINCT_RSD = 0.005
+GROUP_DISTINCT_RSD = 0.01
 # Accuracy of the quantile summaries: relative rank error is 1 / accuracy.
 MEDIAN_ACCURACY = 10000
 
@@ -23,7 +25,7 @@ def approx_distinct_raters(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> Dat
     return ratings.agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("rater_estimate"))
 
 
-def approx_genre_audience_sizes(ratings: DataFrame, movies: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_genre_audience_sizes(ratings: DataFrame, movies: DataFrame, rsd: float = GROUP_DISTINCT_RSD) -> DataFrame:
     """Estimated distinct viewers per genre token."""
     return (ratings.select("user_id", "movie_id").join(movie_genres(movies), "movie_id")
             .groupBy("genre")
