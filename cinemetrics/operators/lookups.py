@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cinemetrics.functions.substrings import substrings_upto
 from cinemetrics.operators.catalogue import catalogue_ids, distinct_movies
+from cinemetrics.operators.rows import expand_counts
 from cinemetrics.operators.stats import movie_stats
 from cinemetrics.operators.taste import PROFILE_COLUMNS, heavier_viewer, user_profiles
 
@@ -149,8 +150,7 @@ def lookup_user_movies(lookups: DataFrame, ratings: DataFrame, movies: DataFrame
                .agg(F.count(F.lit(1)).alias("n")))
     wanted = requests.join(counted, "user_id").where(
         (F.col("route") == F.lit("user_movies")) | F.coalesce(F.col("is_top"), F.lit(False)))
-    return wanted.select("lookup_id", "title", "rating", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int")))
-                         .alias("copy")).drop("copy")
+    return expand_counts(wanted.select("lookup_id", "title", "rating", "n"), "n")
 
 
 def lookup_genre_audience(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
