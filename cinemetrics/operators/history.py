@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinemetrics.functions import genre_contains
+from cinemetrics.functions import genre_contains, unix_day
 from cinemetrics.operators.catalogue import catalogue_ids, distinct_movies
 
 
@@ -120,3 +120,25 @@ def user_lowest_rated(ratings: DataFrame, movies: DataFrame, user_id: int) -> Da
     """Every catalogued title the user gave their lowest score."""
     return (extreme_titles(ratings, movies, [user_id]).where(F.col("end") == "low")
             .select("user_id", "title", "rating"))
+
+
+def user_rating_activity(ratings: DataFrame) -> DataFrame:
+    """How each user rates over time: rows, first and last rating time, distinct
+    UTC days with a rating, and rows per active day (null when no row has a time).
+
+    Every ratings row counts, catalogued or not. Active days come from distinct
+    (user, day) pairs, deduplicated map-side, so a bulk account does not
+    concentrate its rows in one task.
+    """
+    day = unix_day("rated_at")
+    rows = ratings.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("rating_count"),
+        F.count("rated_at").alias("timed"),
+        F.min("rated_at").alias("first_rated_at"),
+        F.max("rated_at").alias("last_rated_at"))
+    days = (ratings.where(F.col("rated_at").isNotNull()).select("user_id", day.alias("day")).distinct()
+            .groupBy("user_id").agg(F.count(F.lit(1)).alias("active_days")))
+    return (rows.join(days, "user_id", "left")
+            .select("user_id", "rating_count", "first_rated_at", "last_rated_at",
+                    F.coalesce(F.col("active_days"), F.lit(0)).cast("long").alias("active_days"),
+                    (F.col("timed") / F.col("active_days")).alias("ratings_per_active_day")))

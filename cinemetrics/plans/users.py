@@ -58,6 +58,13 @@ USER_WATCH_COUNTS_SQL = f"{WATCHED_CTE} SELECT user_id, count(*) AS watch_count
 USER_GENRE_WATCH_COUNT_SQL = (
     f"{WATCHED_CTE} SELECT user_id, '{COUNT_GENRE}' AS genre, count(*) AS watch_count FROM watched "
     f"WHERE user_id = {COUNT_USER} AND contains(genres, '{COUNT_GENRE}') GROUP BY user_id")
+USER_RATING_ACTIVITY_SQL = (
+    "WITH d AS (SELECT user_id, count(DISTINCT floor(rated_at / 86400)) AS active_days FROM ratings "
+    "WHERE rated_at IS NOT NULL GROUP BY user_id) "
+    "SELECT r.user_id, count(*) AS rating_count, min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at, "
+    "CAST(coalesce(any_value(d.active_days), 0) AS BIGINT) AS active_days, "
+    "count(rated_at) / any_value(d.active_days) AS ratings_per_active_day "
+    "FROM ratings r LEFT JOIN d USING (user_id) GROUP BY r.user_id")
 USER_RATING_RANGE_SQL = ("SELECT user_id, min(rating) AS min_rating, max(rating) AS max_rating "
                          "FROM ratings GROUP BY user_id")
 _EXTREMES = "(SELECT user_id, min(rating) AS min_rating, max(rating) AS max_rating FROM ratings GROUP BY user_id)"
@@ -138,6 +145,11 @@ def user_rating_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.user_rating_range(read_ratings(spark, tables_dir))
 
 
+def user_rating_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: rows, first and last rating time, active days and rows per active day."""
+    return history.user_rating_activity(read_ratings(spark, tables_dir))
+
+
 def user_highest_rated(spark: SparkSession, tables_dir: str, user_id: int = USER) -> DataFrame:
     ratings, movies = load(spark, tables_dir)
     return history.user_highest_rated(ratings, movies, user_id)
