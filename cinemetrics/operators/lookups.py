@@ -22,6 +22,7 @@ from cinemetrics.operators.taste import PROFILE_COLUMNS, heavier_viewer, user_pr
 
 
 def route(lookups: DataFrame, name: str, *required: str) -> DataFrame:
+    """The requests of one route that carry every required argument."""
     cond = F.col("route") == F.lit(name)
     for c in required:
         cond = cond & F.col(c).isNotNull()
@@ -52,11 +53,13 @@ def genre_matches(movies: DataFrame, needles: DataFrame) -> DataFrame:
 
 
 def lookup_movies_in_genre(lookups: DataFrame, movies: DataFrame) -> DataFrame:
+    """``(lookup_id, title)`` for every genre-search request and matching movie."""
     requests = route(lookups, "movies_in_genre", "genre").select("lookup_id", F.col("genre").alias("needle"))
     return requests.join(genre_matches(movies, requests), "needle").select("lookup_id", "title")
 
 
 def lookup_movie_stats(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Movie lookups by id or exact title, answered with mean score and watch count."""
     stats = movie_stats(ratings, movies)
     by_id = route(lookups, "movie_by_id", "movie_id").select("lookup_id", "movie_id").join(stats, "movie_id")
     by_title = route(lookups, "movie_by_title", "title").select("lookup_id", "title").join(stats, "title")
@@ -69,6 +72,7 @@ def _requested_ratings(ratings: DataFrame, user_ids: DataFrame) -> DataFrame:
 
 
 def lookup_user_counts(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Watch-count requests, overall or within a genre text; zero counts give no row."""
     overall = route(lookups, "user_watch_count", "user_id").select("lookup_id", "user_id")
     in_genre = route(lookups, "user_genre_count", "user_id", "genre").select(
         "lookup_id", "user_id", F.col("genre").alias("needle"))
@@ -91,6 +95,7 @@ def _profiles_of(lookups_users: DataFrame, ratings: DataFrame, movies: DataFrame
 
 
 def lookup_genre_preferences(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Genre-preference requests answered from the asked users' taste profiles."""
     requests = route(lookups, "genre_preferences", "user_id").select("lookup_id", "user_id")
     profiles = _profiles_of(requests, ratings, movies)
     return requests.join(profiles, "user_id").select(
@@ -98,6 +103,7 @@ def lookup_genre_preferences(lookups: DataFrame, ratings: DataFrame, movies: Dat
 
 
 def lookup_compare_users(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Two-user comparison requests answered from the asked users' taste profiles."""
     requests = route(lookups, "compare_users", "user_id", "other_user_id").select(
         "lookup_id", F.col("user_id").alias("user_id_a"), F.col("other_user_id").alias("user_id_b"))
     asked = requests.select(F.col("user_id_a").alias("user_id")).unionByName(
@@ -154,6 +160,7 @@ def lookup_user_movies(lookups: DataFrame, ratings: DataFrame, movies: DataFrame
 
 
 def lookup_genre_audience(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``(lookup_id, user_id)`` for every genre-audience request and matching viewer."""
     requests = route(lookups, "genre_audience", "genre").select("lookup_id", F.col("genre").alias("needle"))
     matching = genre_matches(movies, requests).select("needle", "movie_id")
     viewers = ratings.select("user_id", "movie_id").join(matching.select("movie_id").distinct(), "movie_id",

@@ -10,19 +10,23 @@ from cinemetrics.sources.tables import read_ratings
 
 
 def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct users in the feed."""
     return approx.approx_distinct_raters(read_ratings(spark, tables_dir))
 
 
 def approx_genre_audience_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct viewers per genre token."""
     ratings, movies = load(spark, tables_dir)
     return approx.approx_genre_audience_sizes(ratings, movies)
 
 
 def approx_movie_median_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median score of each rated catalogue movie."""
     ratings, movies = load(spark, tables_dir)
     return approx.approx_movie_median_rating(ratings, movies)
 
 
 def approx_top_movies_by_watches(spark: SparkSession, tables_dir: str, support: float = 0.01) -> DataFrame:
+    """Movies holding at least ``support`` of all watches, with their watch counts."""
     ratings, movies = load(spark, tables_dir)
     return approx.approx_top_movies_by_watches(ratings, movies, support)

@@ -45,10 +45,12 @@ CURRENT_RATINGS_SQL = ("SELECT user_id, movie_id, rating, rated_at FROM ratings
 
 
 def catalogue_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue rows failing each of the six data-quality checks."""
     return catalogue.catalogue_quality_report(read_movies(spark, tables_dir))
 
 
 def ratings_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows failing each of the seven data-quality checks."""
     ratings, movies = load(spark, tables_dir)
     return quality.ratings_quality_report(ratings, movies)
 

@@ -57,44 +57,53 @@ LOOKUP_GENRE_AUDIENCE_SQL = (
 
 
 def lookup_movies_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every year-search request of the log answered in one batch."""
     return ops.lookup_movies_by_year(read_lookups(spark, tables_dir), read_movies(spark, tables_dir))
 
 
 def lookup_movies_in_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every genre-search request of the log answered in one batch."""
     return ops.lookup_movies_in_genre(read_lookups(spark, tables_dir), read_movies(spark, tables_dir))
 
 
 def lookup_movie_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every movie lookup (by id or exact title) of the log answered in one batch."""
     ratings, movies = load(spark, tables_dir)
     return ops.lookup_movie_stats(read_lookups(spark, tables_dir), ratings, movies)
 
 
 def lookup_user_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every watch-count request of the log answered in one batch."""
     ratings, movies = load(spark, tables_dir)
     return ops.lookup_user_counts(read_lookups(spark, tables_dir), ratings, movies)
 
 
 def lookup_genre_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every genre-preference request of the log answered in one batch."""
     ratings, movies = load(spark, tables_dir)
     return ops.lookup_genre_preferences(read_lookups(spark, tables_dir), ratings, movies)
 
 
 def lookup_compare_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every two-user comparison request of the log answered in one batch."""
     ratings, movies = load(spark, tables_dir)
     return ops.lookup_compare_users(read_lookups(spark, tables_dir), ratings, movies)
 
 
 def lookup_top_by_watches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every most-watched request of the log answered with its own number of movies."""
     ratings, movies = load(spark, tables_dir)
     return ops.lookup_top_by_watches(read_lookups(spark, tables_dir), ratings, movies)
 
 
 def lookup_user_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every viewing-history and highest-rated request of the log answered in one batch."""
     ratings, movies = load(spark, tables_dir)
     return ops.lookup_user_movies(read_lookups(spark, tables_dir), ratings, movies)
 
 
 def lookup_genre_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every genre-audience request of the log answered in one batch."""
     ratings, movies = load(spark, tables_dir)
     return ops.lookup_genre_audience(read_lookups(spark, tables_dir), ratings, movies)
 

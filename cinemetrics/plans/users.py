@@ -111,20 +111,24 @@ SIMILAR_TASTE_USERS_SQL = (
 
 
 def user_exists(spark: SparkSession, tables_dir: str, user_id: int = USER) -> DataFrame:
+    """Whether any ratings row carries the user id."""
     return history.user_exists(read_ratings(spark, tables_dir), user_id)
 
 
 def user_movies(spark: SparkSession, tables_dir: str, user_id: int = USER) -> DataFrame:
+    """A user's viewing history, one catalogued title per rating row."""
     ratings, movies = load(spark, tables_dir)
     return history.user_movies(ratings, movies, user_id)
 
 
 def users_movies(spark: SparkSession, tables_dir: str, users=tuple(USERS)) -> DataFrame:
+    """Viewing histories of a set of users in one result."""
     ratings, movies = load(spark, tables_dir)
     return history.users_movies(ratings, movies, users)
 
 
 def user_watch_count(spark: SparkSession, tables_dir: str, user_id: int = COUNT_USER) -> DataFrame:
+    """A user's watch count; no row when it is zero."""
     ratings, movies = load(spark, tables_dir)
     return history.user_watch_count(ratings, movies, user_id)
 
@@ -137,11 +141,13 @@ def user_watch_counts(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def user_genre_watch_count(spark: SparkSession, tables_dir: str, user_id: int = COUNT_USER,
                            genre: str = COUNT_GENRE) -> DataFrame:
+    """A user's watches of movies whose genre list contains the text."""
     ratings, movies = load(spark, tables_dir)
     return history.user_genre_watch_count(ratings, movies, user_id, genre)
 
 
 def user_rating_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's lowest and highest score over all their rows."""
     return history.user_rating_range(read_ratings(spark, tables_dir))
 
 
@@ -151,11 +157,13 @@ def user_rating_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_highest_rated(spark: SparkSession, tables_dir: str, user_id: int = USER) -> DataFrame:
+    """Every catalogued title the user gave their highest score."""
     ratings, movies = load(spark, tables_dir)
     return history.user_highest_rated(ratings, movies, user_id)
 
 
 def user_lowest_rated(spark: SparkSession, tables_dir: str, user_id: int = USER) -> DataFrame:
+    """Every catalogued title the user gave their lowest score."""
     ratings, movies = load(spark, tables_dir)
     return history.user_lowest_rated(ratings, movies, user_id)
 
@@ -167,31 +175,37 @@ def all_users_extreme_titles(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def user_genre_counts(spark: SparkSession, tables_dir: str, user_id: int = TASTE_USER) -> DataFrame:
+    """A user's watches per genre token."""
     ratings, movies = load(spark, tables_dir)
     return taste.user_genre_counts(ratings, movies, [user_id])
 
 
 def user_favourite_genre(spark: SparkSession, tables_dir: str, user_id: int = TASTE_USER) -> DataFrame:
+    """A user's most-watched genre token (ties to the first in code-point order)."""
     ratings, movies = load(spark, tables_dir)
     return taste.user_favourite_genre(ratings, movies, user_id)
 
 
 def user_least_favourite_genres(spark: SparkSession, tables_dir: str, user_id: int = TASTE_USER) -> DataFrame:
+    """Every genre token a user watched the fewest times."""
     ratings, movies = load(spark, tables_dir)
     return taste.user_least_favourite_genres(ratings, movies, user_id)
 
 
 def users_favourite_genre(spark: SparkSession, tables_dir: str, users=tuple(USERS)) -> DataFrame:
+    """The favourite genre of each user of a set, each judged alone."""
     ratings, movies = load(spark, tables_dir)
     return taste.users_favourite_genre(ratings, movies, users)
 
 
 def users_least_favourite_genres(spark: SparkSession, tables_dir: str, users=tuple(USERS)) -> DataFrame:
+    """The least-watched genres of each user of a set, each judged alone."""
     ratings, movies = load(spark, tables_dir)
     return taste.users_least_favourite_genres(ratings, movies, users)
 
 
 def genre_audience(spark: SparkSession, tables_dir: str, genre: str = AUDIENCE_GENRE) -> DataFrame:
+    """Distinct users who watched a movie whose genre list contains the text."""
     ratings, movies = load(spark, tables_dir)
     return taste.genre_audience(ratings, movies, genre)
 
@@ -203,16 +217,19 @@ def user_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def compare_users(spark: SparkSession, tables_dir: str, user_a: int = USER_A, user_b: int = USER_B) -> DataFrame:
+    """Two users' taste profiles side by side and who watched more."""
     ratings, movies = load(spark, tables_dir)
     return taste.compare_users(ratings, movies, user_a, user_b)
 
 
 def compare_users_report(spark: SparkSession, tables_dir: str, user_a: int = USER_A,
                          user_b: int = USER_B) -> DataFrame:
+    """The two-user comparison as a short prose report."""
     ratings, movies = load(spark, tables_dir)
     return taste.compare_users_report(ratings, movies, user_a, user_b)
 
 
 def similar_taste_users(spark: SparkSession, tables_dir: str, user_id: int = USER, k: int = SIMILAR_K) -> DataFrame:
+    """The k users whose genre watch mix is most like the given user's (cosine)."""
     ratings, movies = load(spark, tables_dir)
     return taste.similar_taste_users(ratings, movies, user_id, k)

@@ -13,10 +13,12 @@ from cinemetrics import schemas
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a stored table: ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """A stored table read with its fixed schema."""
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
