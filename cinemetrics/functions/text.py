@@ -60,4 +60,4 @@ def json_title(title="title") -> Column:
 def unix_day(seconds="rated_at") -> Column:
     """UTC calendar date of an epoch-seconds column, independent of the
     session time zone."""
-    return F.date_from_unix_date(F.floor(_col(seconds) / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(F.floor(_col(seconds) / F.lit(86400)).try_cast("int"))
