@@ -160,12 +160,14 @@ def lookup_user_movies(lookups: DataFrame, ratings: DataFrame, movies: DataFrame
 
 
 def lookup_genre_audience(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """``(lookup_id, user_id)`` for every genre-audience request and matching viewer."""
+    """``(lookup_id, user_id)`` for every genre-audience request and matching viewer.
+
+    The feed meets the (text, movie) matches on the movie id and is reduced to
+    distinct (text, user) pairs map-side before its single shuffle.
+    """
     requests = route(lookups, "genre_audience", "genre").select("lookup_id", F.col("genre").alias("needle"))
     matching = genre_matches(movies, requests).select("needle", "movie_id")
-    viewers = ratings.select("user_id", "movie_id").join(matching.select("movie_id").distinct(), "movie_id",
-                                                         "left_semi").distinct()
-    audience = viewers.join(matching, "movie_id").select("needle", "user_id").distinct()
+    audience = ratings.select("user_id", "movie_id").join(matching, "movie_id").select("needle", "user_id").distinct()
     return requests.join(audience, "needle").select("lookup_id", "user_id")
 
 
@@ -178,22 +180,25 @@ def answer_lookups(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) ->
     """
     kinds = lookups.select("lookup_id", "route")
 
-    def tag(df: DataFrame) -> DataFrame:
+    def tag(df: DataFrame, route_name: str | None = None) -> DataFrame:
         payload = F.to_json(F.struct(*[F.col(c) for c in df.columns if c != "lookup_id"]))
-        return df.select("lookup_id", payload.alias("answer")).join(kinds, "lookup_id")
+        answers = df.select("lookup_id", payload.alias("answer"))
+        if route_name is not None:
+            return answers.withColumn("route", F.lit(route_name))
+        return answers.join(kinds, "lookup_id")
 
     parts = [
-        lookup_movies_by_year(lookups, movies),
-        lookup_movies_in_genre(lookups, movies),
-        lookup_movie_stats(lookups, ratings, movies),
-        lookup_user_counts(lookups, ratings, movies),
-        lookup_genre_preferences(lookups, ratings, movies),
-        lookup_compare_users(lookups, ratings, movies),
-        lookup_top_by_watches(lookups, ratings, movies),
-        lookup_user_movies(lookups, ratings, movies),
-        lookup_genre_audience(lookups, ratings, movies),
+        tag(lookup_movies_by_year(lookups, movies), "movies_by_year"),
+        tag(lookup_movies_in_genre(lookups, movies), "movies_in_genre"),
+        tag(lookup_movie_stats(lookups, ratings, movies)),
+        tag(lookup_user_counts(lookups, ratings, movies)),
+        tag(lookup_genre_preferences(lookups, ratings, movies), "genre_preferences"),
+        tag(lookup_compare_users(lookups, ratings, movies), "compare_users"),
+        tag(lookup_top_by_watches(lookups, ratings, movies), "top_by_watches"),
+        tag(lookup_user_movies(lookups, ratings, movies)),
+        tag(lookup_genre_audience(lookups, ratings, movies), "genre_audience"),
     ]
-    out = tag(parts[0])
+    out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(tag(p))
+        out = out.unionByName(p)
     return out.select("lookup_id", "route", "answer")
