@@ -47,9 +47,27 @@ def lookup_movies_by_year(lookups: DataFrame, movies: DataFrame) -> DataFrame:
     return requests.join(matches, "needle").select("lookup_id", "title")
 
 
+def genre_list_matches(movies: DataFrame, needles: DataFrame) -> DataFrame:
+    """``(needle, genres)`` for every distinct genre list of the catalogue containing a needle.
+
+    Many movies share a genre list, so the substring expansion runs over the
+    distinct lists only.
+    """
+    lists = distinct_movies(movies).where(F.col("genres").isNotNull()).select("genres").distinct()
+    return _text_matches(lists, "genres", needles)
+
+
 def genre_matches(movies: DataFrame, needles: DataFrame) -> DataFrame:
     """``(needle, movie_id, title)`` for every catalogue movie whose genres contain a needle."""
-    return _text_matches(distinct_movies(movies).select("movie_id", "title", "genres"), "genres", needles)
+    titles = distinct_movies(movies).select("movie_id", "title", "genres")
+    return genre_list_matches(movies, needles).join(titles, "genres").select("needle", "movie_id", "title")
+
+
+def _watches_per_genre_list(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Feed rows of catalogued movies reduced to ``(user_id, genres, n)``, counted map-side."""
+    lists = distinct_movies(movies).where(F.col("genres").isNotNull()).select("movie_id", "genres")
+    return (ratings.select("user_id", "movie_id").join(lists, "movie_id")
+            .groupBy("user_id", "genres").agg(F.count(F.lit(1)).alias("n")))
 
 
 def lookup_movies_in_genre(lookups: DataFrame, movies: DataFrame) -> DataFrame:
@@ -82,8 +100,8 @@ def lookup_user_counts(lookups: DataFrame, ratings: DataFrame, movies: DataFrame
     totals = watched.groupBy("user_id").agg(F.sum("n").alias("watch_count"))
     answered_overall = overall.join(totals, "user_id")
     pairs = in_genre.select("user_id", "needle").distinct()
-    matching = genre_matches(movies, in_genre).select("needle", "movie_id")
-    per_pair = (watched.join(pairs, "user_id").join(matching, ["needle", "movie_id"])
+    per_list = _watches_per_genre_list(_requested_ratings(ratings, in_genre), movies)
+    per_pair = (per_list.join(pairs, "user_id").join(genre_list_matches(movies, in_genre), ["needle", "genres"])
                 .groupBy("user_id", "needle").agg(F.sum("n").alias("watch_count")))
     answered_genre = in_genre.join(per_pair, ["user_id", "needle"])
     cols = ["lookup_id", "user_id", F.col("watch_count").cast("long").alias("watch_count")]
@@ -162,12 +180,13 @@ def lookup_user_movies(lookups: DataFrame, ratings: DataFrame, movies: DataFrame
 def lookup_genre_audience(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``(lookup_id, user_id)`` for every genre-audience request and matching viewer.
 
-    The feed meets the (text, movie) matches on the movie id and is reduced to
-    distinct (text, user) pairs map-side before its single shuffle.
+    The feed is first reduced to the genre lists each user watched (far fewer
+    than their movies), which then meet the (text, genre list) matches.
     """
     requests = route(lookups, "genre_audience", "genre").select("lookup_id", F.col("genre").alias("needle"))
-    matching = genre_matches(movies, requests).select("needle", "movie_id")
-    audience = ratings.select("user_id", "movie_id").join(matching, "movie_id").select("needle", "user_id").distinct()
+    watched_lists = _watches_per_genre_list(ratings, movies).select("user_id", "genres")
+    audience = (watched_lists.join(genre_list_matches(movies, requests), "genres")
+                .select("needle", "user_id").distinct())
     return requests.join(audience, "needle").select("lookup_id", "user_id")
 
 
