@@ -27,3 +27,10 @@ def new_run_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     """A folder path that no earlier run used: ``<base or root>/<name>/run-<uuid>``."""
     parent = (base or output_root(spark)).rstrip("/")
     return f"{parent}/{name}/run-{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
