@@ -112,21 +112,35 @@ def _profiles_of(lookups_users: DataFrame, ratings: DataFrame, movies: DataFrame
     return user_profiles(_requested_ratings(ratings, lookups_users), movies)
 
 
-def lookup_genre_preferences(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Genre-preference requests answered from the asked users' taste profiles."""
+def _profile_users(lookups: DataFrame) -> DataFrame:
+    """Every user a genre-preference or comparison request asks about."""
+    prefs = route(lookups, "genre_preferences", "user_id").select("user_id")
+    pairs = route(lookups, "compare_users", "user_id", "other_user_id")
+    return (prefs.unionByName(pairs.select("user_id"))
+            .unionByName(pairs.select(F.col("other_user_id").alias("user_id"))))
+
+
+def lookup_genre_preferences(lookups: DataFrame, ratings: DataFrame, movies: DataFrame,
+                             profiles: DataFrame | None = None) -> DataFrame:
+    """Genre-preference requests answered from the asked users' taste profiles
+    (computed here unless the caller passes profiles covering those users)."""
     requests = route(lookups, "genre_preferences", "user_id").select("lookup_id", "user_id")
-    profiles = _profiles_of(requests, ratings, movies)
+    if profiles is None:
+        profiles = _profiles_of(requests, ratings, movies)
     return requests.join(profiles, "user_id").select(
         "lookup_id", "user_id", "favourite_genre", "favourite_count", "least_genres")
 
 
-def lookup_compare_users(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Two-user comparison requests answered from the asked users' taste profiles."""
+def lookup_compare_users(lookups: DataFrame, ratings: DataFrame, movies: DataFrame,
+                         profiles: DataFrame | None = None) -> DataFrame:
+    """Two-user comparison requests answered from the asked users' taste profiles
+    (computed here unless the caller passes profiles covering those users)."""
     requests = route(lookups, "compare_users", "user_id", "other_user_id").select(
         "lookup_id", F.col("user_id").alias("user_id_a"), F.col("other_user_id").alias("user_id_b"))
-    asked = requests.select(F.col("user_id_a").alias("user_id")).unionByName(
-        requests.select(F.col("user_id_b").alias("user_id")))
-    profiles = _profiles_of(asked, ratings, movies)
+    if profiles is None:
+        asked = requests.select(F.col("user_id_a").alias("user_id")).unionByName(
+            requests.select(F.col("user_id_b").alias("user_id")))
+        profiles = _profiles_of(asked, ratings, movies)
     a = profiles.select(*[F.col(c).alias(f"{c}_a") for c in PROFILE_COLUMNS])
     b = profiles.select(*[F.col(c).alias(f"{c}_b") for c in PROFILE_COLUMNS])
     cols = [f"{c}_a" for c in PROFILE_COLUMNS] + [f"{c}_b" for c in PROFILE_COLUMNS]
@@ -198,6 +212,8 @@ def answer_lookups(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) ->
     match, a zero count, a missing argument) have no rows.
     """
     kinds = lookups.select("lookup_id", "route")
+    # One set of taste profiles serves both routes that need them.
+    profiles = _profiles_of(_profile_users(lookups), ratings, movies)
 
     def tag(df: DataFrame, route_name: str | None = None) -> DataFrame:
         payload = F.to_json(F.struct(*[F.col(c) for c in df.columns if c != "lookup_id"]))
@@ -211,8 +227,8 @@ def answer_lookups(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) ->
         tag(lookup_movies_in_genre(lookups, movies), "movies_in_genre"),
         tag(lookup_movie_stats(lookups, ratings, movies)),
         tag(lookup_user_counts(lookups, ratings, movies)),
-        tag(lookup_genre_preferences(lookups, ratings, movies), "genre_preferences"),
-        tag(lookup_compare_users(lookups, ratings, movies), "compare_users"),
+        tag(lookup_genre_preferences(lookups, ratings, movies, profiles), "genre_preferences"),
+        tag(lookup_compare_users(lookups, ratings, movies, profiles), "compare_users"),
         tag(lookup_top_by_watches(lookups, ratings, movies), "top_by_watches"),
         tag(lookup_user_movies(lookups, ratings, movies)),
         tag(lookup_genre_audience(lookups, ratings, movies), "genre_audience"),
