@@ -112,3 +112,20 @@ def test_building_a_plan_runs_no_job(spark, tables):
     history.extreme_titles(ratings, movies)
     stats.genre_watch_totals(ratings, movies)
     assert set(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_no_cross_or_nested_loop_joins(spark, tables):
+    from cinemetrics.operators import lookups, quality
+    from cinemetrics.sources.tables import read_lookups
+    ratings, movies = tables
+    log = read_lookups(spark, data_dir("odd"))
+    plans = [
+        taste.compare_users(ratings, movies, 1, 10), taste.similar_taste_users(ratings, movies, 1, 5),
+        taste.user_profiles(ratings, movies), quality.ratings_quality_report(ratings, movies),
+        catalogue.catalogue_quality_report(movies), catalogue.movies_in_genres(movies, ["Drama", "Fi"]),
+        lookups.lookup_movies_by_year(log, movies), lookups.lookup_genre_audience(log, ratings, movies),
+        lookups.lookup_user_counts(log, ratings, movies), lookups.lookup_compare_users(log, ratings, movies),
+    ]
+    for df in plans:
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
