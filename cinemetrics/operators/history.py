@@ -48,10 +48,11 @@ def watches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def user_exists(ratings: DataFrame, user_id: int) -> DataFrame:
     """One row: the user id and whether any ratings row carries it.
 
-    The probe stops at the first matching row of each partition.
+    The id test is pushed into the Parquet scan, so row groups whose id range
+    excludes the user are skipped; the answer is one global aggregate.
     """
-    probe = ratings.where(F.col("user_id") == F.lit(user_id)).select("user_id").limit(1)
-    return probe.agg((F.count(F.lit(1)) > 0).alias("found")).select(
+    matches = ratings.where(F.col("user_id") == F.lit(user_id))
+    return matches.agg((F.count(F.lit(1)) > 0).alias("found")).select(
         F.lit(user_id).cast("long").alias("user_id"), "found")
 
 
