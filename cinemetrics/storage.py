@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def output_root(spark: SparkSession) -> str:
     """The shared root folder for job outputs, read from the session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/") + "/cinemetrics"
@@ -29,8 +28,12 @@ def new_run_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     return f"{parent}/{name}/run-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def read_parquet_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet data under ``path`` read with ``schema``, or None when the
+    path does not exist yet (a table no batch has written)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+            return None
+        raise
