@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinemetrics.operators import lookups as ops
-from cinemetrics.plans.common import load
+from cinemetrics.plans.common import load, write_table
 from cinemetrics.plans.movies import STATS_CTE
 from cinemetrics.plans.search import CATALOGUE_CTE
 from cinemetrics.plans.users import PROFILES_CTE, WATCHED_CTE
@@ -108,7 +108,12 @@ def lookup_genre_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.lookup_genre_audience(read_lookups(spark, tables_dir), ratings, movies)
 
 
-def answer_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole request log answered: ``lookup_id, route, answer`` (JSON per answer row)."""
+def answer_lookups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole request log answered: ``lookup_id, route, answer`` (JSON per answer row).
+
+    With ``out_dir`` the answers are written as a table under a fresh run
+    folder there and returned read back.
+    """
     ratings, movies = load(spark, tables_dir)
-    return ops.answer_lookups(read_lookups(spark, tables_dir), ratings, movies)
+    answers = ops.answer_lookups(read_lookups(spark, tables_dir), ratings, movies)
+    return answers if out_dir is None else write_table(spark, answers, "answer_lookups", out_dir)
