@@ -57,10 +57,21 @@ def genre_list_matches(movies: DataFrame, needles: DataFrame) -> DataFrame:
     return _text_matches(lists, "genres", needles)
 
 
-def genre_matches(movies: DataFrame, needles: DataFrame) -> DataFrame:
+def genre_matches(movies: DataFrame, needles: DataFrame, list_matches: DataFrame | None = None) -> DataFrame:
     """``(needle, movie_id, title)`` for every catalogue movie whose genres contain a needle."""
     titles = distinct_movies(movies).select("movie_id", "title", "genres")
-    return genre_list_matches(movies, needles).join(titles, "genres").select("needle", "movie_id", "title")
+    if list_matches is None:
+        list_matches = genre_list_matches(movies, needles)
+    return list_matches.join(titles, "genres").select("needle", "movie_id", "title")
+
+
+GENRE_ROUTES = ["movies_in_genre", "user_genre_count", "genre_audience"]
+
+
+def genre_needles(lookups: DataFrame) -> DataFrame:
+    """Every distinct genre text the log searches for, on any genre route."""
+    return (lookups.where(F.col("route").isin(*GENRE_ROUTES) & F.col("genre").isNotNull())
+            .select(F.col("genre").alias("needle")).distinct())
 
 
 def _watches_per_genre_list(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -70,10 +81,11 @@ def _watches_per_genre_list(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             .groupBy("user_id", "genres").agg(F.count(F.lit(1)).alias("n")))
 
 
-def lookup_movies_in_genre(lookups: DataFrame, movies: DataFrame) -> DataFrame:
+def lookup_movies_in_genre(lookups: DataFrame, movies: DataFrame,
+                           list_matches: DataFrame | None = None) -> DataFrame:
     """``(lookup_id, title)`` for every genre-search request and matching movie."""
     requests = route(lookups, "movies_in_genre", "genre").select("lookup_id", F.col("genre").alias("needle"))
-    return requests.join(genre_matches(movies, requests), "needle").select("lookup_id", "title")
+    return requests.join(genre_matches(movies, requests, list_matches), "needle").select("lookup_id", "title")
 
 
 def lookup_movie_stats(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -89,7 +101,8 @@ def _requested_ratings(ratings: DataFrame, user_ids: DataFrame) -> DataFrame:
     return ratings.join(user_ids.select("user_id").distinct(), "user_id", "left_semi")
 
 
-def lookup_user_counts(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def lookup_user_counts(lookups: DataFrame, ratings: DataFrame, movies: DataFrame,
+                       list_matches: DataFrame | None = None) -> DataFrame:
     """Watch-count requests, overall or within a genre text; zero counts give no row."""
     overall = route(lookups, "user_watch_count", "user_id").select("lookup_id", "user_id")
     in_genre = route(lookups, "user_genre_count", "user_id", "genre").select(
@@ -101,7 +114,9 @@ def lookup_user_counts(lookups: DataFrame, ratings: DataFrame, movies: DataFrame
     answered_overall = overall.join(totals, "user_id")
     pairs = in_genre.select("user_id", "needle").distinct()
     per_list = _watches_per_genre_list(_requested_ratings(ratings, in_genre), movies)
-    per_pair = (per_list.join(pairs, "user_id").join(genre_list_matches(movies, in_genre), ["needle", "genres"])
+    if list_matches is None:
+        list_matches = genre_list_matches(movies, in_genre)
+    per_pair = (per_list.join(pairs, "user_id").join(list_matches, ["needle", "genres"])
                 .groupBy("user_id", "needle").agg(F.sum("n").alias("watch_count")))
     answered_genre = in_genre.join(per_pair, ["user_id", "needle"])
     cols = ["lookup_id", "user_id", F.col("watch_count").cast("long").alias("watch_count")]
@@ -191,7 +206,8 @@ def lookup_user_movies(lookups: DataFrame, ratings: DataFrame, movies: DataFrame
     return expand_counts(wanted.select("lookup_id", "title", "rating", "n"), "n")
 
 
-def lookup_genre_audience(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def lookup_genre_audience(lookups: DataFrame, ratings: DataFrame, movies: DataFrame,
+                          list_matches: DataFrame | None = None) -> DataFrame:
     """``(lookup_id, user_id)`` for every genre-audience request and matching viewer.
 
     The feed is first reduced to the genre lists each user watched (far fewer
@@ -199,7 +215,9 @@ def lookup_genre_audience(lookups: DataFrame, ratings: DataFrame, movies: DataFr
     """
     requests = route(lookups, "genre_audience", "genre").select("lookup_id", F.col("genre").alias("needle"))
     watched_lists = _watches_per_genre_list(ratings, movies).select("user_id", "genres")
-    audience = (watched_lists.join(genre_list_matches(movies, requests), "genres")
+    if list_matches is None:
+        list_matches = genre_list_matches(movies, requests)
+    audience = (watched_lists.join(list_matches, "genres")
                 .select("needle", "user_id").distinct())
     return requests.join(audience, "needle").select("lookup_id", "user_id")
 
@@ -212,8 +230,10 @@ def answer_lookups(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) ->
     match, a zero count, a missing argument) have no rows.
     """
     kinds = lookups.select("lookup_id", "route")
-    # One set of taste profiles serves both routes that need them.
+    # One set of taste profiles serves both routes that need them, and one
+    # substring match of all genre texts serves the three genre routes.
     profiles = _profiles_of(_profile_users(lookups), ratings, movies)
+    list_matches = genre_list_matches(movies, genre_needles(lookups))
 
     def tag(df: DataFrame, route_name: str | None = None) -> DataFrame:
         payload = F.to_json(F.struct(*[F.col(c) for c in df.columns if c != "lookup_id"]))
@@ -224,14 +244,14 @@ def answer_lookups(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) ->
 
     parts = [
         tag(lookup_movies_by_year(lookups, movies), "movies_by_year"),
-        tag(lookup_movies_in_genre(lookups, movies), "movies_in_genre"),
+        tag(lookup_movies_in_genre(lookups, movies, list_matches), "movies_in_genre"),
         tag(lookup_movie_stats(lookups, ratings, movies)),
-        tag(lookup_user_counts(lookups, ratings, movies)),
+        tag(lookup_user_counts(lookups, ratings, movies, list_matches)),
         tag(lookup_genre_preferences(lookups, ratings, movies, profiles), "genre_preferences"),
         tag(lookup_compare_users(lookups, ratings, movies, profiles), "compare_users"),
         tag(lookup_top_by_watches(lookups, ratings, movies), "top_by_watches"),
         tag(lookup_user_movies(lookups, ratings, movies)),
-        tag(lookup_genre_audience(lookups, ratings, movies), "genre_audience"),
+        tag(lookup_genre_audience(lookups, ratings, movies, list_matches), "genre_audience"),
     ]
     out = parts[0]
     for p in parts[1:]:
