@@ -13,32 +13,20 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinemetrics.llm.words import word_hashes
+
 FEATURE_BITS = 18
 # Stands for any pair of words that the text has had before.
 REPEATED = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a bounded number."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > 300_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-WORD_HASHES = WordHashes()
-
-
 def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers and values of a text; the squares of the values sum to 1."""
     tokens = re.findall(r"\w+|[^\w\s]+", (text or "").lower())
-    words = np.fromiter(map(WORD_HASHES.__getitem__, ["", *tokens]), np.uint64, len(tokens) + 1)
+    words = word_hashes(["", *tokens])
     pairs = words[:-1] * np.uint64(0x2545F4914F6CDD1D) + words[1:]
     distinct = np.unique(pairs)
     repeats = np.full(len(pairs) - len(distinct), REPEATED)

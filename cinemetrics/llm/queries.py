@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetrics.llm import exact_dedup, languages, licenses, mixing, packing, quality
+from cinemetrics.llm import exact_dedup, jaccard_join, languages, licenses, mixing, neighbours, packing, quality
 from cinemetrics.sources.tables import table_path
 
 
@@ -55,3 +55,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def corpus_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability of each document in a flatter mix of sources, languages and topics."""
     return mixing.mix_to_targets(read(spark, tables_dir, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_join.near_duplicates(read(spark, tables_dir, "documents"))
