@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetrics.llm import exact_dedup, jaccard_join, languages, licenses, mixing, neighbours, packing, quality
+from cinemetrics.llm import personal_data as personal
 from cinemetrics.sources.tables import table_path
 
 
@@ -66,3 +67,9 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses and numbers of persons in all documents."""
+    docs = read(spark, tables_dir, "documents")
+    return personal.find_personal_data(docs, personal.train_field(docs))
