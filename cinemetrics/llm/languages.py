@@ -86,7 +86,7 @@ class LanguageModel:
 
     def __init__(self, counts: pd.DataFrame):
         self.langs = sorted(counts["lang"].unique())
-        table = np.zeros((1 << FEATURE_BITS) + len(SCRIPTS) + 1, dtype=(float, max(1, len(self.langs))))
+        table = np.zeros(((1 << FEATURE_BITS) + len(SCRIPTS) + 1, max(1, len(self.langs))))
         for i, lang in enumerate(self.langs):
             own = counts[counts["lang"] == lang]
             table[own["feature"], i] = own["n"]

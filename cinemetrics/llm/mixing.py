@@ -27,7 +27,7 @@ def topic_of(text: Column) -> Column:
 
 
 def described(docs: DataFrame) -> DataFrame:
-    """``doc_id`` with the margins and the tokens: the words and one end mark."""
+    """``doc_id`` with the margins and the tokens, counted as words; an empty text counts as one."""
     text = F.coalesce("text", F.lit(""))
     return docs.select("doc_id", "source", "lang", topic_of(text).alias("topic"),
                        F.size(F.split(text, r"\s+")).cast("long").alias("tokens"))
