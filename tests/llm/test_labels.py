@@ -78,12 +78,12 @@ def test_field_finds_a_repeated_number(spark, odd_docs, no_docs):
 def test_mixture_meets_its_targets(spark, odd_docs, no_docs):
     rows = [(i, "some words here", "en" if i % 5 else "de", "a" if i % 4 else "b") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    found = mix_to_targets(docs, keep=0.3, temperature=0.0)
+    found = mix_to_targets(docs, keep=0.15, temperature=0.0)
     for margin in ("source", "lang"):
         wanted = {r[0]: r[1] for r in found.selectExpr(margin, "tokens * probability AS t").groupBy(margin).sum("t").collect()}
-        assert all(abs(t - 0.3 * 12_000 / 2) < 1 for t in wanted.values())
+        assert all(abs(t - 0.15 * 12_000 / 2) < 1 for t in wanted.values())
     drawn = found.filter("drawn").count()
-    assert abs(drawn - 1200) < 150 and draw_mixture(docs, keep=0.3, temperature=0.0).count() == drawn
+    assert abs(drawn - 600) < 100 and draw_mixture(docs, keep=0.15, temperature=0.0).count() == drawn
     assert mix_to_targets(odd_docs).filter("probability BETWEEN 0 AND 1").count() == odd_docs.count()
     assert draw_mixture(odd_docs).columns == odd_docs.columns
     assert mix_to_targets(no_docs).count() == 0
