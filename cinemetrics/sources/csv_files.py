@@ -1,8 +1,8 @@
 """Readers for ratings and catalogue CSV files with a header row.
 
-Both read with a fixed schema named after the CSV header, check the header
-against it (``enforceSchema=False``) and fail on the first row that does not
-parse (``FAILFAST``), then rename the columns to the library's names. The
+The header must hold exactly the expected names, in any order, which all files
+of a folder share. Reading fails on the first row that does not parse, even if
+the rows are only counted. The columns get the library's names. The
 catalogue reader honours CSV quoting: a quoted field may hold commas, and a
 doubled quote inside stands for one quote. An empty field reads as null.
 """
@@ -38,14 +38,23 @@ _STRICT = {
 }
 
 
+def _read(spark: SparkSession, path: str, fields: T.StructType) -> DataFrame:
+    header = spark.read.options(**_STRICT).csv(path).columns
+    if sorted(header) != sorted(fields.fieldNames()):
+        raise ValueError(f"the header is {header}, expected {fields.fieldNames()}")
+    rows = spark.read.options(**_STRICT).schema(T.StructType([fields[name] for name in header])).csv(path)
+    # True for every row; it needs all fields, so each one is parsed whatever is selected later.
+    return rows.where(F.length(F.concat_ws("", *(F.col(name).cast("string") for name in header))) >= 0)
+
+
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """``user_id, movie_id, rating, rated_at`` from ratings CSV files under ``path``."""
-    df = spark.read.options(**_STRICT).schema(RATINGS_CSV).csv(path)
+    df = _read(spark, path, RATINGS_CSV)
     return df.select(F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"),
                      "rating", F.col("timestamp").alias("rated_at"))
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
     """``movie_id, title, genres`` from catalogue CSV files under ``path``."""
-    df = spark.read.options(**_STRICT).schema(MOVIES_CSV).csv(path)
+    df = _read(spark, path, MOVIES_CSV)
     return df.select(F.col("movieId").alias("movie_id"), "title", "genres")
