@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Titles end in a bracketed four-digit year, or a bracketed range of two
 # four-digit years whose first year counts, as in "(1995)" or "(1995-1998)".
-RELEASE_YEAR_PATTERN = r"\((\d{4})(?:-\d{4})?\)$"
+RELEASE_YEAR_PATTERN = r"\((\d{4})(?:-\d{4})?\)\z"
 
 
 def _col(c) -> Column:

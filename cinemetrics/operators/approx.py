@@ -1,6 +1,6 @@
 """Approximate aggregates that stay cheap at any scale.
 
-Distinct counts use HyperLogLog++ sketches and medians use Greenwald-Khanna
+Distinct counts use HyperLogLog++ and theta sketches, and medians use Greenwald-Khanna
 quantile summaries; both are mergeable partial aggregates, so each map task
 ships a fixed-size sketch per group instead of its rows.
 """
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from cinemetrics.operators.catalogue import catalogue_ids, movie_genres
 
-# Relative standard deviation of the HyperLogLog++ sketches: finer for the one
-# feed-wide count, coarser (4x smaller buffers) for the per-genre counts.
+# Relative standard deviation of the HyperLogLog++ sketch of the whole feed.
 DISTINCT_RSD = 0.005
-GROUP_DISTINCT_RSD = 0.01
+# Theta sketches of 2^14 entries: exact up to that many users, then within about 1%.
+GROUP_SKETCH_BITS = 14
 # Accuracy of the quantile summaries: relative rank error is 1 / accuracy.
 MEDIAN_ACCURACY = 10000
 
@@ -25,11 +25,12 @@ def approx_distinct_raters(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> Dat
     return ratings.agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("rater_estimate"))
 
 
-def approx_genre_audience_sizes(ratings: DataFrame, movies: DataFrame, rsd: float = GROUP_DISTINCT_RSD) -> DataFrame:
+def approx_genre_audience_sizes(ratings: DataFrame, movies: DataFrame, sketch_bits: int = GROUP_SKETCH_BITS) -> DataFrame:
     """Estimated distinct viewers per genre token."""
     return (ratings.select("user_id", "movie_id").join(movie_genres(movies), "movie_id")
             .groupBy("genre")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("user_count_estimate")))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", sketch_bits)).cast("double")
+                 .alias("user_count_estimate")))
 
 
 def approx_movie_median_rating(ratings: DataFrame, movies: DataFrame,

@@ -22,8 +22,11 @@ def distinct_movies(movies: DataFrame) -> DataFrame:
 
 
 def catalogue_ids(movies: DataFrame) -> DataFrame:
-    """The distinct movie ids of the catalogue, the key set of a watch."""
-    return movies.select("movie_id").distinct()
+    """The distinct movie ids of the catalogue, the key set of a watch.
+
+    Taken from whole distinct rows: an aggregate on ``movie_id`` alone would fix
+    the partitions of a later join, and Spark could not split its hot ids."""
+    return distinct_movies(movies).select("movie_id")
 
 
 def movies_by_year(movies: DataFrame, year: str) -> DataFrame:

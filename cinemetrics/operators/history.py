@@ -22,6 +22,10 @@ from cinemetrics.functions import genre_contains, unix_day
 from cinemetrics.operators.catalogue import catalogue_ids, distinct_movies
 
 
+# Parts that each user's ratings are dealt to when they meet the user's extremes.
+EXTREME_SALTS = 8
+
+
 def _as_ids(users) -> list[int] | None:
     if users is None:
         return None
@@ -105,7 +109,11 @@ def extreme_titles(ratings: DataFrame, movies: DataFrame, users=None) -> DataFra
     ends = F.filter(F.array(F.when(F.col("rating") == F.col("max_rating"), F.lit("high")),
                             F.when(F.col("rating") == F.col("min_rating"), F.lit("low"))),
                     lambda e: e.isNotNull())
-    at_extreme = (chosen.where(F.col("rating").isNotNull()).join(ranges, "user_id")
+    # The ranges are repeated under each salt, so that Spark can split a heavy rater's rows.
+    ranges = ranges.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(EXTREME_SALTS - 1))))
+    salted = chosen.where(F.col("rating").isNotNull()).withColumn(
+        "salt", F.pmod(F.xxhash64("movie_id"), F.lit(EXTREME_SALTS)).cast("int"))
+    at_extreme = (salted.join(ranges, ["user_id", "salt"]).drop("salt")
                   .where((F.col("rating") == F.col("max_rating")) | (F.col("rating") == F.col("min_rating"))))
     return (at_extreme.join(titles, "movie_id")
             .select("user_id", F.explode(ends).alias("end"), "title", "rating"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetrics.functions import json_title
+from cinemetrics.operators.numbering import numbered
 
 
 def preview_rows(history: DataFrame, n: int = 20) -> DataFrame:
@@ -18,11 +19,10 @@ def preview_rows(history: DataFrame, n: int = 20) -> DataFrame:
 def numbered_listing(titles: DataFrame) -> DataFrame:
     """Number a title list from 1 in code-point order of title.
 
-    Numbering is a global order, so it runs in one partition: use it on a
-    search result (a filtered catalogue), never on the ratings feed.
+    Ranges of titles are sorted and numbered by separate tasks, so a search
+    that matches most of the catalogue spreads like any other.
     """
-    order = Window.orderBy(F.asc("title"))
-    return titles.select(F.row_number().over(order).cast("long").alias("row_no"), "title")
+    return numbered(titles.select("title"), "title").select("row_no", "title").orderBy("row_no")
 
 
 def json_rows(titles: DataFrame) -> DataFrame:

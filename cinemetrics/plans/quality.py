@@ -15,7 +15,7 @@ UNION ALL SELECT 'shared_title', CAST(coalesce((SELECT sum(n) FROM (SELECT count
   FROM movies GROUP BY title) WHERE n >= 2), 0) AS BIGINT)
 UNION ALL SELECT 'null_genres', (SELECT count(*) FROM movies WHERE genres IS NULL)
 UNION ALL SELECT 'no_year', (SELECT count(*) FROM movies
-  WHERE NOT regexp_matches(rtrim(title), '\((\d{4})(?:-\d{4})?\)$'))
+  WHERE NOT regexp_matches(rtrim(title), '\((\d{4})(?:-\d{4})?\)\z'))
 UNION ALL SELECT 'outer_space', (SELECT count(*) FROM movies WHERE starts_with(title, ' ') OR ends_with(title, ' '))
 UNION ALL SELECT 'odd_token', (SELECT count(*) FROM movies WHERE genres IS NOT NULL AND len(list_filter(
   string_split(genres, '|'), lambda t: t <> '(no genres listed)' AND (t = '' OR contains(t, ' ')

@@ -38,7 +38,7 @@ GENRE_LISTING_PAGE_SQL = (
     f"CAST(json_object('title', title) AS VARCHAR) AS json_row FROM m WHERE contains(genres, '{GENRE}')")
 RELEASE_YEARS_SQL = (
     f"{CATALOGUE_CTE} SELECT movie_id, title, CAST(NULLIF(regexp_extract(rtrim(title), "
-    r"'\((\d{4})(?:-\d{4})?\)$', 1), '') AS INTEGER) AS release_year FROM m")
+    r"'\((\d{4})(?:-\d{4})?\)\z', 1), '') AS INTEGER) AS release_year FROM m")
 DUPLICATE_TITLES_SQL = (
     f"{CATALOGUE_CTE} SELECT title, count(*) AS movie_count, list_sort(list(movie_id)) AS movie_ids "
     "FROM m GROUP BY title HAVING count(*) >= 2")

@@ -106,8 +106,8 @@ SIMILAR_TASTE_USERS_SQL = (
     f"WHERE g.user_id <> {USER} GROUP BY g.user_id), "
     "scored AS (SELECT norms.user_id, coalesce(dot, 0) / (norm * my_norm.n) AS similarity "
     "FROM norms LEFT JOIN dots USING (user_id), my_norm WHERE my_norm.n IS NOT NULL) "
-    "SELECT user_id, similarity, row_number() OVER (ORDER BY similarity DESC, user_id) AS rank FROM scored "
-    f"ORDER BY similarity DESC, user_id LIMIT {SIMILAR_K}")
+    "SELECT user_id, similarity, row_number() OVER (ORDER BY round(similarity, 12) DESC, user_id) AS rank FROM scored "
+    f"ORDER BY round(similarity, 12) DESC, user_id LIMIT {SIMILAR_K}")
 
 
 def user_exists(spark: SparkSession, tables_dir: str, user_id: int = USER) -> DataFrame:
