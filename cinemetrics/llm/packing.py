@@ -30,6 +30,9 @@ from cinemetrics.plans.common import write_table
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+# The text that the vocabulary reads as one token of its own, numbered after all others.
+END_OF_TEXT = "<|endoftext|>"
+
 # How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -40,7 +43,8 @@ class TokenBytes:
     Words are encoded once and remembered. The split pattern never joins a
     blank and the word after it to the text before, so the ids of the words
     with their blanks, strung together, are the ids of the text. Where several
-    white-space characters meet, the text is encoded as a whole.
+    white-space characters meet, or the end-of-text token stands in it, the text
+    is encoded as a whole.
     """
 
     def __init__(self, ranks_file: str, remembered: int = 800_000):
@@ -48,15 +52,16 @@ class TokenBytes:
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                          special_tokens={END_OF_TEXT: len(ranks)})
         self.remembered = remembered
         self.after_blank: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
 
     def __call__(self, text: str) -> bytes:
-        if re.search(r"\s\s", text):
+        if END_OF_TEXT in text or re.search(r"\s\s", text):
             return self.encode(text)
         first, *words = text.split(" ")
         known = self.after_blank

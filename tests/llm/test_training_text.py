@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from cinemetrics.llm.chats import TURNS, escape, format_chats, read_chats, unescape
 from cinemetrics.llm.neighbours import nearest
-from cinemetrics.llm.packing import cutting_plan, pack_documents
+from cinemetrics.llm.packing import TokenBytes, cutting_plan, pack_documents
 from cinemetrics.llm.templates import TemplateError, compile_template
 
 
@@ -69,6 +69,14 @@ def test_packing_round_trip(odd_docs, no_docs):
     assert pack_documents(no_docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_token_ids_of_odd_texts():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    encode = TokenBytes(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    for text in ("a <|endoftext|> b", "x  <|endoftext|>", "don't  stop", "a\u3000b\n", "\x1c\x1c a", "<|endoftext|", ""):
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_neighbours_against_brute_force(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(3000, 16)) * random.uniform(0.5, 2, (3000, 1))
