@@ -43,6 +43,12 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def is_address(dotted: str) -> bool:
+    """Whether all parts are at most 255. A part may have any number of digits."""
+    parts = [part.lstrip("0") for part in dotted.split(".")]
+    return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """The addresses around each @. Searching from the @ takes linear time on any text."""
     used, at = 0, text.find("@")
@@ -63,7 +69,7 @@ def written_in_full(text: str) -> list[Span]:
     for kind, pattern in ((1, IP), (2, CARD), (3, PHONE)):
         for match in pattern.finditer(text):
             digits = re.sub(r"[^0-9]", "", match[0])
-            if (max(map(int, match[0].split("."))) <= 255 if kind == 1 else
+            if (is_address(match[0]) if kind == 1 else
                     14 <= len(digits) <= 19 and passes_luhn(digits) if kind == 2 else 10 <= len(digits) <= 15):
                 spans.append((match.start(), kind, match.end()))
     return sorted(spans)

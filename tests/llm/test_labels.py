@@ -64,6 +64,11 @@ def test_patterns_of_personal_data():
     assert {text: listed(written_in_full(text)) for text in cases} == cases
 
 
+def test_parts_of_any_length():
+    assert listed(written_in_full("1.2.3." + "0" * 5000 + "4")) == "ip:0:5007"
+    assert not written_in_full("1.2.3." + "4" * 5000) and not written_in_full("1.2.3.256")
+
+
 def test_field_finds_a_repeated_number(spark, odd_docs, no_docs):
     # Made-up telephone numbers.
     texts = [f"call +1 ({i:03}) 555-{7000 + i} or see version {i}.0 of it" for i in range(100, 200)]
