@@ -5,16 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinemetrics.sources.tables import read_movies, read_ratings
-from cinemetrics.storage import new_run_dir
+from cinemetrics.storage import write_table
+
+__all__ = ["load", "write_table"]
 
 
 def load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """``(ratings, movies)`` read with their fixed schemas."""
     return read_ratings(spark, tables_dir), read_movies(spark, tables_dir)
-
-
-def write_table(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet into a fresh run folder and return it read back."""
-    path = new_run_dir(spark, name, out_dir)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

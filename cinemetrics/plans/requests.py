@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinemetrics.operators import lookups as ops
+from cinemetrics.operators import suggestions
 from cinemetrics.plans.common import load, write_table
 from cinemetrics.plans.movies import STATS_CTE
 from cinemetrics.plans.search import CATALOGUE_CTE
@@ -108,6 +109,11 @@ def lookup_genre_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.lookup_genre_audience(read_lookups(spark, tables_dir), ratings, movies)
 
 
+def suggest_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every title request that matches no movie, the closest titles of the catalogue."""
+    return suggestions.suggest_titles(read_lookups(spark, tables_dir), read_movies(spark, tables_dir))
+
+
 def answer_lookups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole request log answered: ``lookup_id, route, answer`` (JSON per answer row).
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinemetrics.operators import history, taste
+from cinemetrics.operators import audience, history, taste
 from cinemetrics.plans.common import load, write_table
 from cinemetrics.plans.search import CATALOGUE_CTE
 from cinemetrics.sources.tables import read_ratings
@@ -108,6 +108,13 @@ SIMILAR_TASTE_USERS_SQL = (
     "FROM norms LEFT JOIN dots USING (user_id), my_norm WHERE my_norm.n IS NOT NULL) "
     "SELECT user_id, similarity, row_number() OVER (ORDER BY round(similarity, 12) DESC, user_id) AS rank FROM scored "
     f"ORDER BY round(similarity, 12) DESC, user_id LIMIT {SIMILAR_K}")
+VIEWER_RETENTION_SQL = (
+    "WITH u AS (SELECT DISTINCT user_id, CAST(date_trunc('month', make_date(1970, 1, 1) "
+    "+ CAST(floor(rated_at / 86400) AS INTEGER)) AS DATE) AS month FROM ratings WHERE rated_at IS NOT NULL), "
+    "c AS (SELECT *, min(month) OVER (PARTITION BY user_id) AS cohort_month FROM u), "
+    "s AS (SELECT cohort_month, count(DISTINCT user_id) AS cohort_size FROM c GROUP BY 1) "
+    "SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_size, "
+    "count(*) AS active_users FROM c JOIN s USING (cohort_month) GROUP BY cohort_month, month, cohort_size")
 
 
 def user_exists(spark: SparkSession, tables_dir: str, user_id: int = USER) -> DataFrame:
@@ -233,3 +240,8 @@ def similar_taste_users(spark: SparkSession, tables_dir: str, user_id: int = USE
     """The k users whose genre watch mix is most like the given user's (cosine)."""
     ratings, movies = load(spark, tables_dir)
     return taste.similar_taste_users(ratings, movies, user_id, k)
+
+
+def viewer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the users who began in a month still rated in each later month."""
+    return audience.viewer_retention(read_ratings(spark, tables_dir))
