@@ -11,14 +11,16 @@ so a user asked about many times does not multiply the feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetrics.functions.substrings import substrings_upto
 from cinemetrics.operators.catalogue import catalogue_ids, distinct_movies
+from cinemetrics.operators.numbering import numbered
 from cinemetrics.operators.rows import expand_counts
 from cinemetrics.operators.stats import movie_stats
 from cinemetrics.operators.taste import PROFILE_COLUMNS, heavier_viewer, user_profiles
+from cinemetrics.storage import write_table
 
 
 def route(lookups: DataFrame, name: str, *required: str) -> DataFrame:
@@ -166,19 +168,12 @@ def lookup_compare_users(lookups: DataFrame, ratings: DataFrame, movies: DataFra
 def lookup_top_by_watches(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``(lookup_id, rank, movie_id, title, watch_count)`` for every most-watched request.
 
-    Only the largest number asked for is ranked (a distributed top-k); each
-    request is then expanded to its own ranks and joined on the rank.
+    Movies are ranked once, range by range in separate tasks; each request is
+    expanded to its own ranks and joined on the rank.
     """
     requests = route(lookups, "top_by_watches", "top_n").where(F.col("top_n") >= 1).select("lookup_id", "top_n")
-    largest = requests.agg(F.max("top_n")).first()[0]
-    if largest is None:
-        return requests.select("lookup_id", F.lit(None).cast("long").alias("rank"),
-                               F.lit(None).cast("long").alias("movie_id"), F.lit(None).cast("string").alias("title"),
-                               F.lit(None).cast("long").alias("watch_count")).limit(0)
-    order = [F.desc("watch_count"), F.asc("movie_id")]
-    top = movie_stats(ratings, movies).orderBy(*order).limit(int(largest))
-    ranked = top.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"),
-                        "movie_id", "title", "watch_count")
+    stats = movie_stats(ratings, movies).withColumn("minus_watches", -F.col("watch_count"))
+    ranked = numbered(stats, "minus_watches", "movie_id", name="rank").select("rank", "movie_id", "title", "watch_count")
     available = ranked.agg(F.count(F.lit(1)).cast("int")).scalar()
     bounded = requests.withColumn("wanted", F.least(F.col("top_n"), available)).where(F.col("wanted") >= 1)
     expanded = (bounded.select("lookup_id", F.explode(F.sequence(F.lit(1), F.col("wanted"))).alias("rank"))
@@ -225,9 +220,11 @@ def lookup_genre_audience(lookups: DataFrame, ratings: DataFrame, movies: DataFr
 def answer_lookups(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every request of the log answered by its route.
 
-    One row per answer row: ``lookup_id``, ``route``, and ``answer``, the
-    route's answer row as compact JSON. Requests with no answer rows (no
-    match, a zero count, a missing argument) have no rows.
+    One row per answer row: ``lookup_id``, ``route``, ``status`` and ``answer``,
+    the route's answer row as compact JSON, nulls included. A request without
+    one (no match, a zero count, a missing argument) has a single row with the
+    status ``nothing found``. The answers are written once, so that looking for
+    requests without any does not work them out again.
     """
     kinds = lookups.select("lookup_id", "route")
     # One set of taste profiles serves both routes that need them, and one
@@ -236,7 +233,8 @@ def answer_lookups(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) ->
     list_matches = genre_list_matches(movies, genre_needles(lookups))
 
     def tag(df: DataFrame, route_name: str | None = None) -> DataFrame:
-        payload = F.to_json(F.struct(*[F.col(c) for c in df.columns if c != "lookup_id"]))
+        payload = F.to_json(F.struct(*[F.col(c) for c in df.columns if c != "lookup_id"]),
+                            {"ignoreNullFields": "false"})
         answers = df.select("lookup_id", payload.alias("answer"))
         if route_name is not None:
             return answers.withColumn("route", F.lit(route_name))
@@ -256,4 +254,8 @@ def answer_lookups(lookups: DataFrame, ratings: DataFrame, movies: DataFrame) ->
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("lookup_id", "route", "answer")
+    answered = write_table(lookups.sparkSession, out.select("lookup_id", "route", F.lit("answered").alias("status"), "answer"),
+                           "lookup_answers")
+    missing = kinds.join(answered.select("lookup_id").distinct(), "lookup_id", "left_anti")
+    return answered.unionByName(missing.select(
+        "lookup_id", "route", F.lit("nothing found").alias("status"), F.lit(None).cast("string").alias("answer")))

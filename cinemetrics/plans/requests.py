@@ -115,7 +115,7 @@ def suggest_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answer_lookups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole request log answered: ``lookup_id, route, answer`` (JSON per answer row).
+    """The whole request log answered: ``lookup_id, route, status, answer`` (JSON per answer row).
 
     With ``out_dir`` the answers are written as a table under a fresh run
     folder there and returned read back.
