@@ -24,6 +24,8 @@ def resolve(job: str):
     module_name, _, function_name = job.rpartition(".")
     if module_name == "streaming":
         module = importlib.import_module("cinemetrics.streaming.jobs")
+        if not hasattr(module, function_name):
+            module = importlib.import_module("cinemetrics.streaming.service")
     else:
         module = importlib.import_module(f"cinemetrics.plans.{module_name}")
     return getattr(module, function_name)
