@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cinemetrics.llm.languages import LanguageModel, count_features, label_languages
-from cinemetrics.llm.licenses import license_summary
+from cinemetrics.llm.licenses import KEYS, WORDINGS, license_places, license_summary
 from cinemetrics.llm.mixing import draw_mixture, mix_to_targets
 from cinemetrics.llm.personal_data import find_personal_data, listed, train_field, written_in_full
 from cinemetrics.llm.quality import keep_good, quality_scorer, train_quality
@@ -47,13 +47,50 @@ def test_licenses(spark, odd_docs, no_docs):
     found = {r.doc_id: tuple(r)[1:7] for r in license_summary(docs).collect()}
     assert found == {
         0: (8, 3, 0, 4, "gpl,mit", "gpl,mit"), 1: (3, 0, None, None, "", ""), 2: (0, 0, None, None, "", ""),
-        3: (0, 0, None, None, "", ""), 4: (2, 0, None, None, "", ""), 5: (9, 1, 4, 4, "apache", "apache"),
+        3: (0, 0, None, None, "", ""), 4: (2, 0, None, None, "", ""), 5: (9, 1, 4, 4, "apache", "apache,apache-2.0"),
         6: (2, 1, 0, 0, "cc-by", "cc-by")}
     # The repeated row has the id of another and counts once.
     assert license_summary(odd_docs).count() == odd_docs.count() - 1
     assert license_summary(no_docs).count() == 0
 
 
+def fuzzy_labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: {p.label for p in r.places if not p.exact} for r in license_places(docs).collect()}
+
+
+def test_licenses_with_one_word_more_or_changed(spark):
+    texts, expected = [], []
+    for wording, label in WORDINGS.items():
+        words = wording.split()
+        for at, word in enumerate(words):
+            texts.append(" ".join([*words[:at], "extra", *words[at:]]))
+            expected.append({label})
+            if word not in KEYS.get(label, {}):
+                texts.append(" ".join([*words[:at], "other", *words[at + 1:]]))
+                expected.append({label})
+    found = fuzzy_labels(spark, texts)
+    assert {text: found[i] for i, text in enumerate(texts)} == dict(zip(texts, expected))
+
+
+def test_similar_licenses_are_not_confused(spark):
+    cases = {
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License, or (at your option) any later version": {"gpl-3.0"},
+        "licensed under the GNU Lesser General Public License version 3": set(),
+        "licensed under the GNU General Public License version 1": set(),
+        "licensed under the GNU General Public License version 2, section 3": {"gpl-2.0"},
+        "licensed under the Mozilla Public License version 2.0": set(),
+        "licensed under CC BY-ND 4.0": set(), "licensed under CC BY-NC-SA 4.0": set(), "licensed under CC BY 3.0": set(),
+        "licensed under CC BY 4.0 and CC BY-NC 4.0": {"cc-by-4.0", "cc-by-nc-4.0"},
+        "released under the Apache license": set(),
+        "1 2 3 4 licensed under CC BY-SA 4.0 1 2 3 4": {"cc-by-sa-4.0"},
+        "licensed under licensed under licensed under 4 cc": set(),
+    }
+    found = fuzzy_labels(spark, list(cases))
+    assert {text: found[i] for i, text in enumerate(cases)} == cases
+
+
 def test_patterns_of_personal_data():
     # Made-up addresses and numbers.
     cases = {
