@@ -6,7 +6,7 @@ import hashlib
 import re
 
 from cinemetrics.llm.components import connected_components
-from cinemetrics.llm.exact_dedup import directory, drop_exact_duplicates, exact_duplicates
+from cinemetrics.llm.exact_dedup import directory, drop_exact_duplicates, exact_duplicates, in_buckets, text_index
 from cinemetrics.llm.jaccard_join import keep_one_of_each, near_duplicates
 from tests.llm.conftest import sentence
 
@@ -37,6 +37,19 @@ def test_directory_splits_only_full_buckets(spark):
     assert len({r.prefix for r in found}) == len(found)
 
 
+def test_rows_meet_in_the_bucket_of_their_hash(spark):
+    # Each hash has two copies of one text and one other text that collides with it.
+    rows = spark.createDataFrame([(3 * i + n, 1, text, (i - 32) << 58) for i in range(64) for n, text in enumerate("aab")],
+                                 "doc_id long, n_chars int, plain string, text_key long")
+    index = text_index(in_buckets(rows, directory(rows.select("text_key").distinct(), 8))).collect()
+    assert sorted((r.text_key, r.keep_id, r.group_size) for r in index) == [
+        ((i - 32) << 58, 3 * i + n, size) for i in range(64) for n, size in ((0, 2), (2, 1))]
+    buckets = {}
+    for row in index:
+        buckets.setdefault(row.bucket, set()).add(row.text_key)
+    assert len(buckets) == 8 and all(len(keys) == 8 for keys in buckets.values())
+
+
 def test_near_duplicates_match_brute_force(spark):
     docs = []
     for group in range(6):
