@@ -23,6 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinemetrics.llm.row_ids import with_row_ids
 from cinemetrics.plans.common import write_table
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -96,6 +97,8 @@ def exact_duplicates(docs: DataFrame, bucket_rows: int = 20_000) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame, bucket_rows: int = 20_000) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    dropped = exact_duplicates(docs, bucket_rows).filter("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of ``docs`` for each different text, with all its columns."""
+    rows = with_row_ids(docs)
+    found = exact_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), bucket_rows)
+    dropped = found.filter("NOT kept").select(F.col("doc_id").alias("row_id"))
+    return rows.join(dropped, "row_id", "left_anti").drop("row_id")

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetrics.llm.components import connected_components
+from cinemetrics.llm.row_ids import with_row_ids
 from cinemetrics.llm.words import word_hashes
 from cinemetrics.plans.common import write_table
 
@@ -262,6 +263,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, ngram: int = 5, tol
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` whose id names their group, with all their columns."""
-    dropped = near_duplicates(docs, **options).filter("doc_id != class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of each group of near copies in ``docs``, with all its columns.
+
+    Texts without a word are in no group and stay, but each repeated row once.
+    """
+    rows = with_row_ids(docs)
+    found = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), **options)
+    dropped = found.filter("doc_id != class_id").select(F.col("doc_id").alias("row_id"))
+    return rows.join(dropped, "row_id", "left_anti").drop("row_id")

@@ -25,10 +25,19 @@ def test_exact_duplicates_on_odd_rows(odd_docs, no_docs):
         assert sorted(map(tuple, exact_duplicates(odd_docs, bucket_rows).collect())) == sorted(expected)
     kept = drop_exact_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert {r.doc_id for r in kept.collect()} == {e[1] for e in expected}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({e[1] for e in expected})
     assert exact_duplicates(no_docs).count() == 0
 
 
+def test_one_row_stays_for_each_text(spark):
+    # Made-up rows: some are repeated, and ids 1 and 2 and the null are used for several texts.
+    a, b, c, d = (sentence(i) for i in range(4))
+    rows = [(1, a), (1, a), (2, a), (2, b), (1, c), (3, c), (4, d), (4, d), (None, d), (None, sentence(5))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for keep_one in (drop_exact_duplicates, keep_one_of_each):
+        assert sorted(r.text for r in keep_one(docs).collect()) == sorted([a, b, c, d, sentence(5)])
+
+
 def test_directory_splits_only_full_buckets(spark):
     # Half of the keys lie under one prefix of four bits; the others are spread.
     keys = [(i << 40,) for i in range(64)] + [(i << 58,) for i in range(0, 32)]
