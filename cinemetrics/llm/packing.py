@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinemetrics.llm.byte_pairs import BytePairs
 from cinemetrics.plans.common import write_table
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -36,6 +37,8 @@ END_OF_TEXT = "<|endoftext|>"
 # How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_BLANKS = re.compile(r"\s{10000}")
+
 
 class TokenBytes:
     """Token ids of texts as little-endian 32-bit integers.
@@ -44,7 +47,8 @@ class TokenBytes:
     blank and the word after it to the text before, so the ids of the words
     with their blanks, strung together, are the ids of the text. Where several
     white-space characters meet, or the end-of-text token stands in it, the text
-    is encoded as a whole.
+    is encoded as a whole. ``tiktoken`` cannot split very long white space; such
+    texts go through :class:`BytePairs`.
     """
 
     def __init__(self, ranks_file: str, remembered: int = 800_000):
@@ -54,10 +58,13 @@ class TokenBytes:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                           special_tokens={END_OF_TEXT: len(ranks)})
+        self.pairs = BytePairs(ranks, ranks, {END_OF_TEXT: len(ranks)})
         self.remembered = remembered
         self.after_blank: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
+        if LONG_BLANKS.search(text):
+            return array("I", self.pairs.encode(text)).tobytes()
         return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
 
     def __call__(self, text: str) -> bytes:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetrics.llm import exact_dedup, jaccard_join, languages, licenses, mixing, neighbours, packing, quality
+from cinemetrics.llm import byte_pairs, exact_dedup, jaccard_join, languages, licenses, mixing, neighbours, packing, quality
 from cinemetrics.llm import personal_data as personal
 from cinemetrics.sources.tables import table_path
 
@@ -73,3 +73,13 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses and numbers of persons in all documents."""
     docs = read(spark, tables_dir, "documents")
     return personal.find_personal_data(docs, personal.train_field(docs))
+
+
+def encoded_texts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Counts and digests of all documents' token ids, and of the texts that they decode to."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = read(spark, tables_dir, "documents").select("doc_id", byte_pairs.encode("text", file).alias("ids"))
+    return encoded.withColumn("decoded", byte_pairs.decode("ids", file)).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
