@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetrics.llm import byte_pairs, exact_dedup, jaccard_join, languages, licenses, mixing, neighbours, packing, quality
+from cinemetrics.llm import byte_pairs, exact_dedup, jaccard_join, languages, licenses, mixing, neighbours, packing, prefix_trie, quality
 from cinemetrics.llm import personal_data as personal
 from cinemetrics.sources.tables import table_path
 
@@ -83,3 +86,37 @@ def encoded_texts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def digests_of_ids(ends: DataFrame) -> DataFrame:
+    """``node, ends_sha256``: a digest of the ids of all conversations that end at a node, ascending.
+
+    Ids are first joined in stretches; a node's digest then reads these texts one after another.
+    """
+    stretches = ends.groupBy("node", F.shiftright("conv_id", 16).alias("stretch")).agg(
+        F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids"))
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        node, sha = None, None
+        for batch in batches:
+            done = []
+            for next_node, ids in zip(batch["node"], batch["ids"]):
+                if next_node == node:
+                    sha.update(b"," + ids.encode())
+                else:
+                    if node is not None:
+                        done.append((node, sha.hexdigest()))
+                    node, sha = next_node, hashlib.sha256(ids.encode())
+            yield pd.DataFrame(done, columns=["node", "ends_sha256"])
+        if node is not None:
+            yield pd.DataFrame([(node, sha.hexdigest())], columns=["node", "ends_sha256"])
+
+    return stretches.repartition("node").sortWithinPartitions("node", "stretch").select("node", "ids").mapInPandas(
+        digest, "node string, ends_sha256 string")
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The beginnings that conversations share, with a digest of the ids of those that end at each."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    return nodes.join(digests_of_ids(ends), "node", "left").drop("node").fillna(
+        hashlib.sha256().hexdigest(), ["ends_sha256"])

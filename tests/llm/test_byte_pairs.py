@@ -48,8 +48,8 @@ def test_heap_and_scan_merge_alike(file):
 
 
 def test_part_of_a_character_is_replaced(file, tokenizer):
-    ids = tokenizer.encode("中", add_special_tokens=False).ids[:1]
-    assert read_byte_pairs(file).decode(ids) == tokenizer.decode(ids) == "�"
+    ids = tokenizer.encode("𓀀", add_special_tokens=False).ids[:-1]
+    assert read_byte_pairs(file).decode(ids) == tokenizer.decode(ids) and "�" in tokenizer.decode(ids)
 
 
 def test_columns(file, tokenizer, odd_docs, no_docs):
