@@ -7,11 +7,15 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetrics.llm import byte_pairs, exact_dedup, jaccard_join, languages, licenses, mixing, neighbours, packing, prefix_trie, quality
+from cinemetrics.llm import (byte_pairs, conversation_repair, exact_dedup, jaccard_join, languages, licenses, mixing, neighbours,
+                             packing, prefix_trie, quality)
 from cinemetrics.llm import personal_data as personal
+from cinemetrics.llm.chats import by_conversation
+from cinemetrics.plans.common import write_table
 from cinemetrics.sources.tables import table_path
 
 
@@ -120,3 +124,36 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     nodes, ends = prefix_trie.prefix_trie(turns, conversations)
     return nodes.join(digests_of_ids(ends), "node", "left").drop("node").fillna(
         hashlib.sha256().hexdigest(), ["ends_sha256"])
+
+
+REPAIRED = pa.schema([("conv_id", pa.int64()), ("cost", pa.int64()), ("audit", pa.string()),
+                      ("repaired_sha256", pa.string())])
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The faults of each conversation, the letters and cost of the edits that mend it, and a digest of the result.
+
+    ``conversations`` lists the ids to report on, also those without turns.
+    """
+    faults = write_table(turns.sparkSession, conversation_repair.find_faults(turns), "turn_faults")
+    none = F.lit(0).cast("long")
+    counts = faults.groupBy("conv_id").agg(
+        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), none).alias("gaps"),
+        *(F.count_if(F.col("fault") == fault).alias(fault) for fault in ("blank", "duplicate", "truncated")),
+        F.count_if("illegal").alias("illegal"))
+
+    def digest(conv_id: object, edits: Iterator[dict]) -> Iterator[tuple]:
+        cost, letters, sha, joint = 0, [], hashlib.sha256(), ""
+        for edit in edits:
+            cost += edit["cost"]
+            letters.append(edit["edit"])
+            if edit["edit"] != "D":
+                sha.update(f"{joint}{edit['role']}:{edit['text']}".encode())
+                joint = "\n"
+        yield conv_id, cost, "".join(letters), sha.hexdigest()
+
+    mended = by_conversation(conversation_repair.repair(faults), ["position", "step"], digest, REPAIRED)
+    ids = conversations.select("conv_id").distinct()
+    return ids.join(counts, "conv_id", "left").join(mended, "conv_id", "left").fillna(
+        0, ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]).fillna("", ["audit"]).fillna(
+        hashlib.sha256().hexdigest(), ["repaired_sha256"])

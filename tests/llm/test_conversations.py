@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import heapq
 import random
 import re
 from collections import defaultdict
 
+from cinemetrics.llm import conversation_repair
 from cinemetrics.llm import prefix_trie as tries
-from cinemetrics.llm.queries import conversation_trie
+from cinemetrics.llm.queries import conversation_trie, repaired_conversations
 
 TURNS = "conv_id long, turn long, role string, text string, node string, position int"
 NODE = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
@@ -59,3 +61,63 @@ def test_trie_against_brute_force(spark, monkeypatch):
 
 def test_trie_of_no_conversations(spark):
     assert conversation_trie(table(spark, [(1, 0, "user", "a")]).limit(0)).count() == 0
+
+
+def cheapest_edits(turns):
+    """``cost, letters, turns`` of the cheapest edits, by a search through all of them in order of cost and letters."""
+    done, heap = set(), [(0, "", 0, "", ())]
+    while True:
+        cost, letters, at, last, made = heapq.heappop(heap)
+        if at == len(turns) and last in ("", "a"):
+            return cost, letters, made
+        if (at, last) in done:
+            continue
+        done.add((at, last))
+        role = "assistant" if last == "u" else "user"
+        heapq.heappush(heap, (cost + 2, letters + "I", at, role[0], (*made, (role, ""))))
+        if at < len(turns):
+            own, text, fault = turns[at]
+            heapq.heappush(heap, (cost + 3, letters + "D", at + 1, last, made))
+            if fault not in ("blank", "duplicate"):
+                cost += fault == "truncated"
+                heapq.heappush(heap, (cost + 2, letters + "R", at + 1, role[0], (*made, (role, text))))
+                if own[:1] == role[0] or last == "" and own[:1] == "s":
+                    heapq.heappush(heap, (cost, letters + "K", at + 1, own[0], (*made, (own, text))))
+
+
+def report_on(conv_id, turns):
+    seen, found = set(), []
+    for _, role, text in turns:
+        end = text.strip(" \t\n\x0b\x0c\r")[-1:]
+        fault = ("blank" if not end else "duplicate" if (role, text) in seen else None if end in ".!?" else "truncated")
+        found.append((role, text, fault))
+        seen.add((role, text))
+    numbers = {turn for turn, _, _ in turns if turn is not None}
+    cost, letters, made = cheapest_edits(found)
+    return (conv_id, max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,
+            *(sum(f == fault for _, _, f in found) for fault in ("blank", "duplicate", "truncated")),
+            sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in zip(found, found[1:])),
+            cost, letters, hashlib.sha256("\n".join(map(":".join, made)).encode()).hexdigest())
+
+
+def test_repair_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(conversation_repair, "CHUNK", 3)  # so that chunks depend on each other
+    pick = random.Random(3)
+    conversations = {1: [(None, "user", "a.")] * 9 + [(3, "user", "b.")], 2: [(0, "system", "s.")], 3: [],
+                     4: [(i, "user" if i % 2 else "assistant", f"{i}.") for i in range(30)],
+                     5: [(7, "", "x?"), (9, "tool", "a\x0b")], 6: [(None, "", "")]}
+    for conv_id in range(10, 70):
+        conversations[conv_id] = sorted(
+            (pick.randint(0, 30), pick.choice(["system", "user", "user", "assistant", "assistant", ""]),
+             pick.choice(["", "\n", "a.", "b! ", f"{pick.random()}", f"{pick.random()}?", f"{pick.random()}."]))
+            for _ in range(pick.randint(1, 25)))
+    rows = [(c, turn, role or None, text or None) for c, turns in conversations.items() for turn, role, text in turns]
+    ids = spark.createDataFrame([(c,) for c in conversations], "conv_id long")
+    found = repaired_conversations(table(spark, rows), ids)
+    assert found.columns == ["conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", "repaired_sha256"]
+    assert sorted(map(tuple, found.collect())) == sorted(report_on(*item) for item in conversations.items())
+
+
+def test_repair_of_no_conversations(spark):
+    none = table(spark, [(1, 0, "user", "a")]).limit(0)
+    assert repaired_conversations(none, none).count() == 0
