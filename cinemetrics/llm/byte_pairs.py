@@ -10,8 +10,10 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,9 @@ WORDS = regex.compile(rf"'(?:[sdmt]|ll|ve|re)| ?\p{{L}}++| ?\p{{N}}++| ?[^{SPACE
 
 SPACES = re.compile(r"\s\s")
 
+# Texts whose words are merged at the same time.
+TOGETHER = 500
+
 # The rank of a pair that never merges.
 NEVER = 1 << 60
 
@@ -42,20 +47,6 @@ def byte_letters() -> dict[str, int]:
     return {chr(byte): byte for byte in own} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
-class Remembered(dict):
-    """The ids of short words, forgotten when there are too many."""
-
-    def __init__(self, most: int):
-        self.most = most
-
-    def keep(self, word: str, ids: list[int]) -> list[int]:
-        if len(word) <= 40:
-            if len(self) >= self.most:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 class BytePairs:
     """Encodes and decodes texts.
 
@@ -63,29 +54,61 @@ class BytePairs:
     first (the lowest), and ``special`` has tokens that stand in texts as such.
     """
 
-    def __init__(self, ids: dict[bytes, int], ranks: dict[bytes, int], special: dict[str, int], short: int = 200):
-        self.ids, self.ranks, self.special, self.short = ids, ranks, special, short
+    def __init__(self, ids: dict[bytes, int], ranks: dict[bytes, int], special: dict[str, int], short: int = 64,
+                 remembered: int = 200_000):
+        self.ids, self.ranks, self.special, self.short, self.remembered = ids, ranks, special, short, remembered
         self.special_words = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
         self.tokens = {number: token for token, number in ids.items()}
         self.tokens |= {number: token.encode() for token, number in special.items()}
-        self.words, self.pieces = Remembered(200_000), Remembered(600_000)
-
-    def merge_short(self, word: bytes) -> list[int]:
-        """The boundaries of a word's tokens, from an array of ranks that is scanned for each merge."""
-        bounds = list(range(len(word) + 1))
-        rank = self.ranks.get
-        ranks = [rank(word[i:i + 2], NEVER) for i in range(len(word) - 1)]
-        while ranks and (lowest := min(ranks)) < NEVER:
-            at = ranks.index(lowest)
-            del bounds[at + 1], ranks[at]
-            if at < len(ranks):
-                ranks[at] = rank(word[bounds[at]:bounds[at + 2]], NEVER)
-            if at:
-                ranks[at - 1] = rank(word[bounds[at - 1]:bounds[at + 1]], NEVER)
-        return bounds
-
-    def merge_long(self, word: bytes) -> list[int]:
-        """The same boundaries with a heap instead of scans, whose time would grow with the square of the length."""
+        self.known: dict[str, bytes] = {}  # ids as 32-bit integers, which take little memory
+
+        # All pairs that merge, by the ids of both parts, with their rank and what they become.
+        self.n_ids = max(ids.values()) + 1
+        made = sorted((rank, ids[token]) for token, rank in ranks.items() if len(token) > 1)
+        pairs = [(ids[token[:at]] * self.n_ids + ids[token[at:]], rank) for token, rank in ranks.items()
+                 for at in range(1, len(token)) if token[:at] in ids and token[at:] in ids]
+        self.pairs, self.pair_ranks = np.array(sorted(pairs), np.int64).T
+        self.becomes = np.full(made[-1][0] + 1, -1)
+        self.becomes[[rank for rank, _ in made]] = [number for _, number in made]
+        self.bytes = np.array([ids.get(bytes([byte]), -1) for byte in range(256)])
+
+    def rank_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of parts."""
+        wanted = left * self.n_ids + right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.pair_ranks[at], NEVER)
+
+    def merge_short(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of words of one length, each a row of parts and a row of the ranks of neighbouring parts.
+
+        In each step, every word's ranks are scanned for the lowest, the boundary there is
+        deleted and the ranks beside it are refreshed. Words without a pair to merge are done.
+        """
+        done: dict[bytes, bytes] = {}
+        order = np.arange(len(words))
+        parts = self.bytes[np.frombuffer(b"".join(words), np.uint8).reshape(len(words), -1)]
+        ranks = self.rank_pairs(parts[:, :-1], parts[:, 1:])
+        while len(order):
+            lowest = ranks.min(axis=1, initial=NEVER)
+            merging = lowest < NEVER
+            if not merging.all():
+                ids, size = parts[~merging].astype(np.int32).tobytes(), 4 * parts.shape[1]
+                done |= {words[i]: ids[n * size:(n + 1) * size] for n, i in enumerate(order[~merging].tolist())}
+                order, parts, ranks, lowest = order[merging], parts[merging], ranks[merging], lowest[merging]
+                if not len(order):
+                    break
+            rows, at = np.arange(len(order)), ranks.argmin(axis=1)
+            parts[rows, at] = self.becomes[lowest]
+            parts = parts[np.arange(parts.shape[1]) != at[:, None] + 1].reshape(len(order), -1)
+            ranks = ranks[np.arange(ranks.shape[1]) != at[:, None]].reshape(len(order), -1)
+            for beside in (at - 1, at):
+                inside = (beside >= 0) & (beside < ranks.shape[1])
+                i, j = rows[inside], beside[inside]
+                ranks[i, j] = self.rank_pairs(parts[i, j], parts[i, j + 1])
+        return done
+
+    def merge_long(self, word: bytes) -> bytes:
+        """The same for one long word, with a heap instead of scans, whose time would grow with the square of its length."""
         end = len(word)
         after = list(range(1, end + 1)) + [end]
         before = list(range(-1, end))
@@ -108,41 +131,53 @@ class BytePairs:
             for first in (before[start], start):
                 if first >= 0 and (entry := pair(first))[0] < NEVER:
                     heapq.heappush(heap, entry)
-        return [start for start in range(end) if not joined[start]] + [end]
-
-    def word_ids(self, word: str) -> list[int]:
-        raw = word.encode("utf-8")
-        bounds = self.merge_short(raw) if len(raw) <= self.short else self.merge_long(raw)
-        return [self.ids[raw[start:stop]] for start, stop in zip(bounds, bounds[1:])]
-
-    def plain_ids(self, text: str) -> list[int]:
-        """The ids of a text without special tokens."""
-        ids: list[int] = []
-        for word in WORDS.findall(text):
-            if (found := self.words.get(word)) is None:
-                found = self.words.keep(word, self.word_ids(word))
-            ids += found
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        """The token ids of a text; the vocabulary's special tokens are found in it as such.
-
-        A single blank always begins a word, so where no white space follows
-        other white space, the text is cut at blanks and its pieces are remembered.
+        bounds = [start for start in range(end) if not joined[start]] + [end]
+        return np.array([self.ids[word[start:stop]] for start, stop in zip(bounds, bounds[1:])], np.int32).tobytes()
+
+    def merge(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of different words."""
+        lengths = defaultdict(list)
+        for raw in map(str.encode, words):
+            lengths[len(raw)].append(raw)
+        found: dict[bytes, bytes] = {}
+        for length, same in lengths.items():
+            found |= self.merge_short(same) if length <= self.short else {raw: self.merge_long(raw) for raw in same}
+        return {raw.decode(): ids for raw, ids in found.items()}
+
+    def cut(self, text: str) -> list[str]:
+        """The text in pieces that begin and end with a word.
+
+        A single blank always begins a word; only where white space follows
+        other white space are the words needed to tell.
         """
-        ids: list[int] = []
+        pieces: list[str] = []
         for i, part in enumerate(self.special_words.split(text) if self.special else [text]):
             if i % 2:
-                ids.append(self.special[part])
+                pieces.append(part)
             elif SPACES.search(part):
-                ids += self.plain_ids(part)
-            else:
-                first, *pieces = part.split(" ")
-                ids += self.plain_ids(first)
-                for piece in pieces:
-                    if (found := self.pieces.get(piece)) is None:
-                        found = self.pieces.keep(piece, self.plain_ids(" " + piece))
-                    ids += found
+                pieces += WORDS.findall(part)
+            elif part:
+                first, *others = part.split(" ")
+                pieces += [first] if first else []
+                pieces += [" " + piece for piece in others]
+        return pieces
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of each text; the vocabulary's special tokens are found in them as such."""
+        if len(self.known) > self.remembered:
+            self.known.clear()
+        known = self.known
+        cut = [self.cut(text) for text in texts]
+        known |= {piece: np.int32(number).tobytes() for piece, number in self.special.items()}
+        unknown = set().union(*cut).difference(known)
+        words = {piece: WORDS.findall(piece) for piece in unknown if not piece.removeprefix(" ").isalpha()}
+        merged = self.merge(unknown.difference(words).union(*words.values()))
+        known |= merged
+        known |= {piece: b"".join(map(merged.__getitem__, found)) for piece, found in words.items()}
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32) for pieces in cut]
+        for piece in merged.keys() | words.keys():
+            if len(piece) > self.short:
+                del known[piece]
         return ids
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -179,7 +214,9 @@ def encode(text: Column | str, tokenizer_file: str) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pairs = read_byte_pairs(tokenizer_file)
         for texts in batches:
-            yield pd.Series([np.array(pairs.encode(text or ""), np.int32) for text in texts], dtype=object)
+            texts = texts.fillna("").tolist()
+            yield pd.Series([ids for at in range(0, len(texts), TOGETHER)
+                             for ids in pairs.encode(texts[at:at + TOGETHER])], dtype=object)
 
     return ids(text)
 

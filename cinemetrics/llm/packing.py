@@ -64,7 +64,7 @@ class TokenBytes:
 
     def encode(self, text: str) -> bytes:
         if LONG_BLANKS.search(text):
-            return array("I", self.pairs.encode(text)).tobytes()
+            return self.pairs.encode([text])[0].tobytes()
         return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
 
     def __call__(self, text: str) -> bytes:
