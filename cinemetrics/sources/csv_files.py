@@ -9,6 +9,8 @@ doubled quote inside stands for one quote. An empty field reads as null.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,10 +40,27 @@ _STRICT = {
 }
 
 
+def _header(spark: SparkSession, path: str, fields: T.StructType) -> list[str]:
+    """The header that all files under ``path`` share.
+
+    Spark itself compares headers without regard to case. So the first line of
+    every file is read here, each by a job of its own that reads no more than that.
+    """
+    def names(file: str) -> tuple[str, ...]:
+        return tuple(spark.read.options(**_STRICT).csv(file).columns)
+
+    files = spark.read.options(**_STRICT).csv(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        headers = dict(zip(files, pool.map(names, files)))
+    wrong = {file: header for file, header in headers.items()
+             if sorted(header) != sorted(fields.fieldNames()) or header != headers[files[0]]}
+    if wrong or not files:
+        raise ValueError(f"expected the header {fields.fieldNames()} in {path}, in the same order in all files; found {wrong}")
+    return list(headers[files[0]])
+
+
 def _read(spark: SparkSession, path: str, fields: T.StructType) -> DataFrame:
-    header = spark.read.options(**_STRICT).csv(path).columns
-    if sorted(header) != sorted(fields.fieldNames()):
-        raise ValueError(f"the header is {header}, expected {fields.fieldNames()}")
+    header = _header(spark, path, fields)
     rows = spark.read.options(**_STRICT).schema(T.StructType([fields[name] for name in header])).csv(path)
     # True for every row; it needs all fields, so each one is parsed whatever is selected later.
     return rows.where(F.length(F.concat_ws("", *(F.col(name).cast("string") for name in header))) >= 0)
