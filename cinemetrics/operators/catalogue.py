@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetrics.functions import bracket_year_match, genre_contains, genre_tokens, release_year
@@ -123,3 +123,21 @@ def catalogue_quality_report(movies: DataFrame) -> DataFrame:
     return (_one_check("repeated_row", repeated, F.sum(F.col("count") - 1))
             .unionByName(_one_check("shared_title", shared, F.sum(F.when(F.col("ids") >= 2, F.col("ids")))))
             .unionByName(per_flag))
+
+
+def catalogue_history(movies: DataFrame, parsed_lines: DataFrame) -> DataFrame:
+    """Every title and genre list a movie has had, and the deliveries that set and replaced it.
+
+    ``parsed_lines`` has ``movie_id, title, genres, file_name, line_no``. Files
+    apply in the order of their names, and the last line on a movie counts. The
+    catalogue's own row comes before all files, with a null ``valid_from``.
+    """
+    delivered = parsed_lines.groupBy("movie_id", "file_name").agg(
+        F.max(F.struct("line_no", "title", "genres")).alias("line")).select(
+        "movie_id", "line.title", "line.genres", "file_name")
+    states = distinct_movies(movies).withColumn("file_name", F.lit(None).cast("string")).unionByName(delivered)
+    order = Window.partitionBy("movie_id").orderBy("file_name")
+    state = F.struct("title", "genres")
+    return (states.withColumn("before", F.lag(state).over(order)).where(~F.col("before").eqNullSafe(state))
+            .select("movie_id", F.row_number().over(order).cast("long").alias("version"), "title", "genres",
+                    F.col("file_name").alias("valid_from"), F.lead("file_name").over(order).alias("valid_until")))

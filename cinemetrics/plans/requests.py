@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinemetrics.operators import lookups as ops
-from cinemetrics.operators import suggestions
+from cinemetrics.operators import suggestions, title_search
 from cinemetrics.plans.common import load, write_table
 from cinemetrics.plans.movies import STATS_CTE
 from cinemetrics.plans.search import CATALOGUE_CTE
@@ -114,6 +114,27 @@ def suggest_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suggestions.suggest_titles(read_lookups(spark, tables_dir), read_movies(spark, tables_dir))
 
 
+_WORDS = r"list_filter(string_split_regex(lower(title), '[\s\x0B\x{85}\pZ!-/:-@\[-`{-~]+'), lambda x: x <> '')"
+RANKED_TITLE_SEARCH_SQL = (
+    f"WITH m AS (SELECT DISTINCT * FROM movies), w AS (SELECT movie_id, {_WORDS} AS words FROM m), "
+    "t AS (SELECT movie_id, len(words) AS l, unnest(words) AS word FROM w), "
+    "f AS (SELECT movie_id, word, l, count(*) AS f FROM t GROUP BY ALL), "
+    "n AS (SELECT word, count(*) AS n FROM f GROUP BY word), "
+    "a AS (SELECT count(*) AS total, avg(len(words)) AS mean FROM w), "
+    f"q AS (SELECT lookup_id, unnest(list_distinct({_WORDS})) AS word FROM lookups "
+    "WHERE route = 'movie_by_title' AND title IS NOT NULL), "
+    "s AS (SELECT lookup_id, movie_id, round(sum(ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f / "
+    "(f + 1.2 * (0.25 + 0.75 * l / mean))), 6) AS score FROM q JOIN f USING (word) JOIN n USING (word) CROSS JOIN a "
+    "GROUP BY lookup_id, movie_id) "
+    "SELECT lookup_id, row_number() OVER (PARTITION BY lookup_id ORDER BY score DESC, movie_id) AS rank, "
+    "movie_id, title, score FROM s JOIN m USING (movie_id) QUALIFY rank <= 10")
+
+
+def ranked_title_search(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every title request, the ``k`` movies whose titles fit the typed words best."""
+    return title_search.ranked_title_search(read_lookups(spark, tables_dir), read_movies(spark, tables_dir), k)
+
+
 def answer_lookups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole request log answered: ``lookup_id, route, status, answer`` (JSON per answer row).
 
