@@ -100,7 +100,8 @@ def lookup_movie_stats(lookups: DataFrame, ratings: DataFrame, movies: DataFrame
 
 
 def _requested_ratings(ratings: DataFrame, user_ids: DataFrame) -> DataFrame:
-    return ratings.join(user_ids.select("user_id").distinct(), "user_id", "left_semi")
+    # Not reduced to distinct ids: Spark splits a hot user only where both sides were shuffled for this join.
+    return ratings.join(user_ids.select("user_id"), "user_id", "left_semi")
 
 
 def lookup_user_counts(lookups: DataFrame, ratings: DataFrame, movies: DataFrame,
@@ -191,11 +192,11 @@ def lookup_user_movies(lookups: DataFrame, ratings: DataFrame, movies: DataFrame
     requests = (lookups.where(F.col("route").isin("user_movies", "highest_rated") & F.col("user_id").isNotNull())
                 .select("lookup_id", "route", "user_id"))
     chosen = _requested_ratings(ratings, requests)
-    top = chosen.groupBy("user_id").agg(F.max("rating").alias("top"))
+    # Of all users: grouping the chosen rows by user would keep Spark from splitting a hot user in the join before.
+    top = ratings.groupBy("user_id").agg(F.max("rating").alias("top"))
     titles = distinct_movies(movies).select("movie_id", "title")
-    counted = (chosen.join(titles, "movie_id").join(top, "user_id")
-               .groupBy("user_id", "title", "rating", (F.col("rating") == F.col("top")).alias("is_top"))
-               .agg(F.count(F.lit(1)).alias("n")))
+    counted = (chosen.join(titles, "movie_id").groupBy("user_id", "title", "rating").agg(F.count(F.lit(1)).alias("n"))
+               .join(top, "user_id").withColumn("is_top", F.col("rating") == F.col("top")))
     wanted = requests.join(counted, "user_id").where(
         (F.col("route") == F.lit("user_movies")) | F.coalesce(F.col("is_top"), F.lit(False)))
     return expand_counts(wanted.select("lookup_id", "title", "rating", "n"), "n")

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from cinemetrics import schemas
 from cinemetrics.functions import release_year
-from cinemetrics.operators import approx, history, taste
+from cinemetrics.operators import approx, history, lookups, taste
 from cinemetrics.operators.numbering import numbered
 from cinemetrics.plans import loads, models
 from cinemetrics.sources import csv_files
-from cinemetrics.sources.tables import read_movies, read_rating_csv_lines, read_ratings
+from cinemetrics.sources.tables import read_lookups, read_movies, read_rating_csv_lines, read_ratings
 from cinemetrics.streaming import jobs
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
@@ -112,7 +112,9 @@ def test_hot_keys_are_split(spark):
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
-        for result in (history.extreme_titles(feed, movies), history.user_watch_counts(feed, movies)):
+        asked = read_lookups(spark, data_dir("sf0.1"))
+        for result in (history.extreme_titles(feed, movies), history.user_watch_counts(feed, movies),
+                       lookups.lookup_user_movies(asked, feed, movies), lookups.lookup_user_counts(asked, feed, movies)):
             result.collect()
             assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
     finally:
