@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 from cinemetrics.llm.row_ids import with_row_ids
 from cinemetrics.plans.common import write_table
 
+# The directory goes to every task. Beyond this number, buckets grow instead of getting more.
+MOST_BUCKETS = 1 << 16
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -42,9 +45,11 @@ def directory(keys: DataFrame, bucket_rows: int) -> DataFrame:
 
     A bucket is the shortest prefix under which at most ``bucket_rows`` of the
     keys lie. The directory has some sixteen times as many entries as there are
-    buckets, whatever the size of the corpus.
+    buckets, at most a million; for that, buckets are larger in a very large corpus.
     """
-    depth = max(4, math.ceil(math.log2(max(1, keys.count()) / bucket_rows)) + 4)
+    n_keys = max(1, keys.count())
+    bucket_rows = max(bucket_rows, math.ceil(n_keys / MOST_BUCKETS))
+    depth = max(4, math.ceil(math.log2(n_keys / bucket_rows)) + 4)
     counts = keys.groupBy(F.shiftrightunsigned("text_key", 64 - depth).alias("prefix")).agg(F.count("*").alias("n"))
     bucket = F.coalesce(
         *(F.expr(f"CASE WHEN sum(n) OVER (PARTITION BY shiftrightunsigned(prefix, {depth - d})) <= {bucket_rows} "

@@ -224,7 +224,8 @@ def exact_links(docs: DataFrame, families: DataFrame, threshold: float, toleranc
                 smallest[start:end[start]] = smallest_linked(tied[:, 0], tied[:, 1], ids[start:end[start]])
         return pd.DataFrame({"doc_id": ids, "links": links, "near": smallest})
 
-    rows = docs.select("doc_id", "text").join(families, "doc_id")
+    # Copies are counted in the family, so a repeated row comes here once.
+    rows = docs.select("doc_id", "text").join(families, "doc_id").dropDuplicates(["doc_id"])
     return in_blocks(rows, "root", "n", block_rows).mapInPandas(
         group_by_group(compare, "root"), "doc_id long, links long, near long")
 
@@ -237,7 +238,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, ngram: int = 5, tol
     the other documents at ``threshold`` or more, copies included. ``class_id``
     is the smallest id that links lead to. Words are letters and digits in small
     letters. Texts without a word, null and empty ones too, are linked with
-    nothing. Repeated rows are copies. An empty table gives an empty result.
+    nothing. Repeated rows are copies; different texts must not share an id. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     sketches = write_table(spark, sketch(docs, ngram), "jaccard_sketches")

@@ -27,9 +27,9 @@ def topic_of(text: Column) -> Column:
 
 
 def described(docs: DataFrame) -> DataFrame:
-    """``doc_id`` with the margins and the tokens, counted as words; an empty text counts as one."""
+    """``doc_id`` with the margins and the tokens, counted as words; an empty text counts as one. ``row`` has all columns."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", "source", "lang", topic_of(text).alias("topic"),
+    return docs.select(F.struct("*").alias("row"), "doc_id", "source", "lang", topic_of(text).alias("topic"),
                        F.size(F.split(text, r"\s+")).cast("long").alias("tokens"))
 
 
@@ -54,25 +54,29 @@ def fit_cells(cells: DataFrame, keep: float, temperature: float, sweeps: int) ->
     return cells.select(*MARGINS, "tokens", "wanted")
 
 
-def mix_to_targets(docs: DataFrame, keep: float = 0.8, temperature: float = 0.8, sweeps: int = 8) -> DataFrame:
+def with_draws(docs: DataFrame, keep: float = 0.8, temperature: float = 0.8, sweeps: int = 8) -> DataFrame:
+    """The rows of :func:`described` with ``probability`` and ``drawn``."""
+    rows = described(docs)
+    cells = rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
+    fitted = write_table(docs.sparkSession, fit_cells(cells, keep, temperature, sweeps), "mixing_cells").select(
+        *(F.col(m).alias(f"cell_{m}") for m in MARGINS), (F.col("wanted") / F.col("tokens")).alias("probability"))
+    same_cell = [F.col(m).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS]
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("mixing"), "doc_id"), 11) / F.lit(float(1 << 53))
+    return rows.join(fitted, same_cell).withColumn("drawn", draw < F.col("probability"))
+
+
+def mix_to_targets(docs: DataFrame, **options) -> DataFrame:
     """One row per row of ``docs``, with its probability and whether it is drawn.
 
     Reads ``doc_id, text, source, lang``; other columns are ignored. Returns
     ``doc_id, source, lang, topic, tokens, probability, drawn``. Null sources
     and languages are values of their own, a null text counts as empty, and
     rows that share an id share their draw. An empty table gives an empty result.
+    ``keep``, ``temperature`` and ``sweeps`` are those of :func:`fit_cells`.
     """
-    rows = described(docs)
-    cells = rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
-    fitted = write_table(docs.sparkSession, fit_cells(cells, keep, temperature, sweeps), "mixing_cells").select(
-        *(F.col(m).alias(f"cell_{m}") for m in MARGINS), (F.col("wanted") / F.col("tokens")).alias("probability"))
-    same_cell = [F.col(m).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS]
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("mixing"), "doc_id"), 11) / F.lit(float(1 << 53))
-    return (rows.join(fitted, same_cell)
-            .select("doc_id", *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("drawn")))
+    return with_draws(docs, **options).select("doc_id", *MARGINS, "tokens", "probability", "drawn")
 
 
 def draw_mixture(docs: DataFrame, **options) -> DataFrame:
     """The drawn rows of ``docs`` with all their columns. Options as for :func:`mix_to_targets`."""
-    left_out = mix_to_targets(docs, **options).filter("NOT drawn").select("doc_id")
-    return docs.join(left_out, "doc_id", "left_anti")
+    return with_draws(docs, **options).filter("drawn").select("row.*")

@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import re
 
+from pyspark.sql import functions as F
+
+from cinemetrics.llm import exact_dedup
 from cinemetrics.llm.components import connected_components
 from cinemetrics.llm.exact_dedup import directory, drop_exact_duplicates, exact_duplicates, in_buckets, text_index
 from cinemetrics.llm.jaccard_join import keep_one_of_each, near_duplicates
@@ -106,3 +109,19 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(links, "node long, near long")).collect()
     assert {tuple(r) for r in found} == {(i, 0) for i in range(1, 41)} | {(i, 100) for i in range(101, 140)}
+
+
+def test_repeated_rows_are_counted_as_copies(spark):
+    text = sentence(40)
+    rows = [(1, text), (1, text), (2, text + " more")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2), (1, 1, 2), (2, 1, 2)]
+
+
+def test_directory_stays_small(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MOST_BUCKETS", 4)
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("string(id div 2)").alias("text"))
+    keys = docs.select(F.xxhash64("text").alias("text_key")).distinct()
+    assert exact_dedup.directory(keys, 1).count() <= 4 * 16
+    found = exact_dedup.exact_duplicates(docs, bucket_rows=1)
+    assert found.filter("keep_id = doc_id - doc_id % 2 AND group_size = 2").count() == 3000
