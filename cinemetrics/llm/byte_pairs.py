@@ -204,6 +204,12 @@ def read_byte_pairs(tokenizer_file: str) -> BytePairs:
         {token["content"]: token["id"] for token in stored["added_tokens"]})
 
 
+def encode_all(pairs: BytePairs, texts: list[str]) -> Iterator[np.ndarray]:
+    """The token ids of each text; only some texts are in work at a time."""
+    for at in range(0, len(texts), TOGETHER):
+        yield from pairs.encode(texts[at:at + TOGETHER])
+
+
 def encode(text: Column | str, tokenizer_file: str) -> Column:
     """The token ids of a text column as an array; none for a null or empty text.
 
@@ -214,9 +220,7 @@ def encode(text: Column | str, tokenizer_file: str) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pairs = read_byte_pairs(tokenizer_file)
         for texts in batches:
-            texts = texts.fillna("").tolist()
-            yield pd.Series([ids for at in range(0, len(texts), TOGETHER)
-                             for ids in pairs.encode(texts[at:at + TOGETHER])], dtype=object)
+            yield pd.Series(list(encode_all(pairs, texts.fillna("").tolist())), dtype=object)
 
     return ids(text)
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,13 +84,25 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encoded_texts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Counts and digests of all documents' token ids, and of the texts that they decode to."""
+    """Counts and digests of all documents' token ids, and of the texts that they decode to.
+
+    Digests are made where the texts are encoded, so that no token ids leave the Python workers.
+    """
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = read(spark, tables_dir, "documents").select("doc_id", byte_pairs.encode("text", file).alias("ids"))
-    return encoded.withColumn("decoded", byte_pairs.decode("ids", file)).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = byte_pairs.read_byte_pairs(file)
+        for batch in batches:
+            rows = []
+            for ids in map(np.ndarray.tolist, byte_pairs.encode_all(pairs, batch["text"].tolist())):
+                rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                             hashlib.sha256(pairs.decode(ids).encode()).hexdigest()))
+            made = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            made.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
+            yield made
+
+    return read(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
+        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def digests_of_ids(ends: DataFrame) -> DataFrame:
