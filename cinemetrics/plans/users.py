@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinemetrics.operators import audience, history, taste
+from cinemetrics.operators import audience, coordination, history, taste
 from cinemetrics.plans.common import load, write_table
 from cinemetrics.plans.search import CATALOGUE_CTE
 from cinemetrics.sources.tables import read_ratings
@@ -245,3 +245,23 @@ def similar_taste_users(spark: SparkSession, tables_dir: str, user_id: int = USE
 def viewer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of the users who began in a month still rated in each later month."""
     return audience.viewer_retention(read_ratings(spark, tables_dir))
+
+
+def coordinated_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of accounts that rate the same movies at the same times."""
+    return coordination.coordinated_raters(read_ratings(spark, tables_dir))
+
+
+COORDINATED_RATERS_SQL = (
+    "WITH RECURSIVE r AS (SELECT DISTINCT user_id, movie_id, rated_at FROM ratings "
+    "WHERE movie_id IS NOT NULL AND rated_at IS NOT NULL), "
+    "n AS (SELECT user_id, count(DISTINCT movie_id) AS movies FROM r GROUP BY user_id), "
+    "met AS (SELECT a.user_id AS u, b.user_id AS v, count(DISTINCT a.movie_id) AS met FROM r a JOIN r b "
+    "ON a.movie_id = b.movie_id AND a.user_id <> b.user_id AND abs(a.rated_at - b.rated_at) <= 3600 GROUP BY 1, 2), "
+    "links AS (SELECT u, v FROM met JOIN n a ON a.user_id = u JOIN n b ON b.user_id = v "
+    "WHERE met >= 5 AND 2 * met >= least(a.movies, b.movies)), "
+    "users AS (SELECT DISTINCT user_id FROM ratings), "
+    "reached AS (SELECT user_id AS u, user_id AS v FROM users "
+    "UNION SELECT reached.u, links.v FROM reached JOIN links ON reached.v = links.u) "
+    "SELECT u AS user_id, min(v) AS group_id, count(*) AS group_size, "
+    "(SELECT count(*) FROM links WHERE links.u = reached.u) AS linked_users FROM reached GROUP BY u")
