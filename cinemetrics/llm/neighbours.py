@@ -4,18 +4,40 @@ The vectors are dealt to shards of a bounded size. In each shard, every tree
 turns a vector into a string of symbols: the axis, with its sign, that a random
 rotation brings it closest to, for one rotation after the other. The strings lie
 sorted. A query finds the vectors that share its longest prefix in each tree; all
-trees then go up together, a symbol at a time, until they hold enough candidates,
-and these are compared exactly. The best of all shards are merged.
+trees then go up together, a symbol at a time, and what they hold is compared
+exactly. They stop when a vector nearer than those found would most likely have
+been met already, or when they hold enough candidates. So a query with close
+neighbours is compared with few vectors, and one without with many. The best of
+all shards are merged.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+COSINES = np.linspace(0, 1, 41)
+
+
+@lru_cache
+def same_symbol(axes: int, samples: int = 4000) -> np.ndarray:
+    """For each of ``COSINES``, how often two vectors at that angle get the same symbol, by simulation."""
+    random = np.random.default_rng(7)
+    one, other = random.normal(size=(2, samples, axes))
+    rows, axis = np.arange(samples), np.abs(one).argmax(axis=1)
+    shares = []
+    for cosine in COSINES:
+        turned = cosine * one + np.sqrt(1 - cosine ** 2) * other
+        same = (np.abs(turned).argmax(axis=1) == axis) & (turned[rows, axis] * one[rows, axis] > 0)
+        shares.append(same.mean())
+    return np.maximum.accumulate(shares)
+
+
 class PrefixForest:
     """Sorted strings of symbols for the vectors of a shard."""
 
@@ -26,8 +48,8 @@ class PrefixForest:
         rest = np.sqrt((self.longest ** 2 - (vectors ** 2).sum(axis=1)).clip(0))
         axes = vectors.shape[1] + 1
         random = np.random.default_rng(20_011)
-        self.rotations = [[np.linalg.qr(random.normal(size=(axes, axes)))[0] for _ in range(symbols)]
-                          for _ in range(trees)]
+        self.rotations = [[np.linalg.qr(random.normal(size=(axes, axes)))[0].astype(np.float32)
+                           for _ in range(symbols)] for _ in range(trees)]
         self.base = 2 * axes
         strings = self.strings(np.column_stack([vectors, rest]))
         self.order = [np.argsort(s, kind="stable") for s in strings]
@@ -35,7 +57,7 @@ class PrefixForest:
 
     def strings(self, rows: np.ndarray) -> list[np.ndarray]:
         """For each tree the rows' symbols, read as the digits of one number."""
-        found = []
+        found, rows = [], (rows / self.longest).astype(np.float32)
         for rotations in self.rotations:
             string = np.zeros(len(rows), np.int64)
             for rotation in rotations:
@@ -45,9 +67,21 @@ class PrefixForest:
             found.append(string)
         return found
 
-    def candidates(self, queries: np.ndarray, wanted: int):
-        """For each query the numbers of at least ``wanted`` vectors, or of all there are."""
-        strings = np.array(self.strings(np.column_stack([queries, np.zeros(len(queries))])))
+    def holds_nearest(self, query: np.ndarray, found: np.ndarray, k: int, shared: int, sure: float) -> bool:
+        """Whether a vector nearer than the k-th found shares so many symbols in some tree with chance ``sure``."""
+        if len(found) <= k:
+            return False
+        # One more than k, as the query itself may be among them.
+        last = np.partition(self.vectors[found] @ query, -k - 1)[-k - 1]
+        cosine = last / self.longest / np.sqrt((query ** 2).sum())
+        same = np.interp(cosine, COSINES, same_symbol(len(query) + 1))
+        return 1 - (1 - same ** shared) ** len(self.rotations) >= sure
+
+    def candidates(self, queries: np.ndarray, k: int, wanted: int, sure: float):
+        """For each query the numbers of vectors that hold its ``k`` nearest with chance ``sure``,
+        of at least ``wanted`` vectors, or of all there are."""
+        lengths = np.sqrt((queries ** 2).sum(axis=1, keepdims=True))
+        strings = np.array(self.strings(np.column_stack([queries / lengths * self.longest, np.zeros(len(queries))])))
         waiting = np.arange(len(queries))
         for level in range(len(self.rotations[0])):
             width = self.base ** level
@@ -56,7 +90,8 @@ class PrefixForest:
             short = []
             for i, query in enumerate(waiting):
                 found = np.unique(np.concatenate([o[a[i]:b[i]] for o, (a, b) in zip(self.order, spans)]))
-                if len(found) >= wanted:
+                shared = len(self.rotations[0]) - level
+                if len(found) >= wanted or self.holds_nearest(queries[query], found, k, shared, sure):
                     yield query, found
                 else:
                     short.append(query)
@@ -65,16 +100,17 @@ class PrefixForest:
             yield query, slice(None)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 48, symbols: int = 3,
-            wanted: int = 4000, shard_rows: int = 20_000, block_rows: int = 50_000) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 48, symbols: int = 6,
+            wanted: int = 4000, sure: float = 0.98, shard_rows: int = 20_000, block_rows: int = 50_000) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest vectors of each query.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A
     query is not its own neighbour. Equal scores go to the smaller id. Vectors
     that are null, empty or zero, or hold null or non-finite numbers, take no
-    part, and vectors meet only those of their own length. ``wanted`` is the
-    least number of candidates in a shard; with a table of that size or less,
-    every vector is compared.
+    part, and vectors meet only those of their own length. Rows that repeat an id
+    are vectors of their own. In each shard a query is compared with more and
+    more vectors until they hold its nearest with chance ``sure`` or number
+    ``wanted``.
     """
     usable = ("vec_id IS NOT NULL AND exists(embedding, x -> x != 0) AND "
               "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))")
@@ -92,7 +128,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 48
         if len(points) and len(questions):
             ids, asked_ids = points["vec_id"].to_numpy(), questions["vec_id"].to_numpy()
             table, asked_vectors = np.stack(points["embedding"]), np.stack(questions["embedding"])
-            for i, near in PrefixForest(table, trees, symbols).candidates(asked_vectors, wanted):
+            for i, near in PrefixForest(table, trees, symbols).candidates(asked_vectors, k, wanted, sure):
                 near = np.arange(len(ids))[near]
                 near = near[ids[near] != asked_ids[i]]
                 products = table[near] @ asked_vectors[i]

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cinemetrics.llm.chats import TURNS, escape, format_chats, read_chats, unescape
-from cinemetrics.llm.neighbours import nearest
+from cinemetrics.llm.neighbours import PrefixForest, nearest
 from cinemetrics.llm.packing import TokenBytes, cutting_plan, pack_documents
 from cinemetrics.llm.templates import TemplateError, compile_template
 
@@ -95,3 +95,17 @@ def test_neighbours_against_brute_force(spark):
     assert np.mean([len(set(got[i]) & set(best[i])) / 5 for i in best]) >= 0.9
     assert got[20] == best[20]
     assert nearest(table.limit(0), table).count() == 0
+
+
+def test_close_neighbours_are_found_among_few_candidates():
+    random = np.random.default_rng(4)
+    table = np.repeat(random.normal(size=(200, 32)), 30, axis=0) + random.normal(size=(6000, 32)) / 20
+    table /= np.sqrt((table ** 2).sum(axis=1, keepdims=True))
+    forest = PrefixForest(table, trees=24, symbols=4)
+    compared, hit = [], []
+    for i, found in forest.candidates(table[::60], k=5, wanted=3000, sure=0.98):
+        nearest_five = np.argsort(-(table @ table[60 * i]))[:5]
+        found = np.arange(len(table))[found]
+        compared.append(len(found))
+        hit.append(np.isin(nearest_five, found).mean())
+    assert np.mean(hit) >= 0.95 and np.median(compared) < len(table) / 10
