@@ -40,6 +40,17 @@ def test_scores_of_the_same_second_do_not_see_each_other(spark):
                                          (2, 1, 86_399, 0, None, 0, None), (2, 1, 200_000, 2, 3.0, 1, 2.0)]
 
 
+def test_the_feed_is_not_shuffled_for_joins(spark):
+    """Only the two shuffles by movie and by user move whole scores; all that joins them is short."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = score_against_mean_then(load(spark, data_dir("sf0.01"))[0])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and plan.count("REPARTITION_BY_COL") == 2
+
+
 def test_common_words_lose_no_title(spark):
     """With almost every word held to be common, the answers stay the same."""
     lookups = spark.read.parquet(data_dir("sf0.01") + "/lookups.parquet")
