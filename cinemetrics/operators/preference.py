@@ -18,7 +18,7 @@ def without_habits(scores: DataFrame, value: str, shrink: float) -> DataFrame:
     ``shrink``. Returns ``key, amount``, where a null key has the sum of all.
     """
     habits = scores.groupBy("user_id").agg((F.sum(value) / (F.count("*") + shrink)).alias("habit"))
-    left = scores.join(habits, "user_id").groupBy("movie_id").agg(F.sum(F.col(value) - F.col("habit")).alias("amount"))
+    left = scores.join(F.broadcast(habits), "user_id").groupBy("movie_id").agg(F.sum(F.col(value) - F.col("habit")).alias("amount"))
     left = left.withColumnRenamed("movie_id", "key")
     return left.unionByName(left.agg(F.sum("amount").alias("amount")).select(F.lit(None).cast("long").alias("key"), "amount"))
 
@@ -31,9 +31,10 @@ def adjusted_scores(scores: DataFrame, shrink: float = 10.0, tolerance: float =
     all squared habits and merits; the adjusted score is level plus merit.
 
     Habits follow from the other numbers, so conjugate gradients search for
-    level and merits only. Each step joins the scores with one number per movie
-    and one per user; the driver sees two sums. It ends when the squared error
-    has fallen by ``tolerance`` squared.
+    level and merits only. Each step sends one number per movie and one per
+    user to every task, so the scores themselves are not shuffled. If each user's
+    scores lie together, little more than one sum per user is. A step ends the
+    search when the squared error has fallen by ``tolerance`` squared.
     """
     spark = scores.sparkSession
     counts = scores.groupBy(F.col("movie_id").alias("key")).agg(F.count("*").alias("n"))
@@ -53,7 +54,7 @@ def adjusted_scores(scores: DataFrame, shrink: float = 10.0, tolerance: float =
         if error <= first * tolerance ** 2:
             break
         level = state.where("key IS NULL").select("p").first()[0]
-        directed = scores.join(state.select(F.col("key").alias("movie_id"), "p"), "movie_id").withColumn(
+        directed = scores.join(F.broadcast(state.select(F.col("key").alias("movie_id"), "p")), "movie_id").withColumn(
             "along", F.col("p") + F.lit(level))
         state = write_table(spark, beside(state, without_habits(directed, "along", shrink)).withColumn(
             "q", F.col("amount") + penalty * F.col("p")).drop("amount"), "preference")
@@ -71,7 +72,7 @@ def preference_ranking(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``movie_id, title, score_count, adjusted_score, rank`` of every catalogue movie with a current score."""
     titles = distinct_movies(movies).select("movie_id", "title")
     scores = current_ratings(ratings).where("rating IS NOT NULL AND user_id IS NOT NULL").join(
-        titles, "movie_id", "left_semi").select("user_id", "movie_id", "rating")
+        titles, "movie_id", "left_semi").select("user_id", "movie_id", "rating").repartition("user_id")
     scores = write_table(ratings.sparkSession, scores, "preference_scores")
     ranked = numbered(adjusted_scores(scores).withColumn("below", -F.col("adjusted_score")), "below", "movie_id", name="rank")
     return ranked.join(titles, "movie_id").select("movie_id", "title", "score_count", "adjusted_score", "rank")

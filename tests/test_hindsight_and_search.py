@@ -9,7 +9,7 @@ import pytest
 
 from cinemetrics import schemas
 from cinemetrics.operators.hindsight import score_against_mean_then
-from cinemetrics.operators.preference import preference_ranking
+from cinemetrics.operators.preference import preference_ranking, without_habits
 from cinemetrics.operators.title_search import ranked_title_search
 from cinemetrics.plans import approximate, loads, movies, quality, requests
 from cinemetrics.plans.common import load
@@ -51,6 +51,18 @@ def test_the_feed_is_not_shuffled_for_joins(spark):
     assert "SortMergeJoin" not in plan and plan.count("REPARTITION_BY_COL") == 2
 
 
+def test_steps_to_preferences_do_not_shuffle_scores(spark):
+    """Numbers per user and movie come to the scores, whatever the size up to which Spark does so by itself."""
+    scores = load(spark, data_dir("sf0.01"))[0].dropna()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = without_habits(scores, "rating", 10.0)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
+
+
 def test_common_words_lose_no_title(spark):
     """With almost every word held to be common, the answers stay the same."""
     lookups = spark.read.parquet(data_dir("sf0.01") + "/lookups.parquet")
