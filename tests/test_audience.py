@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 from itertools import permutations
 
+import pyarrow as pa
 import pytest
 
 from cinemetrics import schemas
+from cinemetrics.operators import audience
 from cinemetrics.operators.audience import co_watched_movies
 from cinemetrics.operators.suggestions import close_texts, suggest_titles
 
@@ -32,6 +34,20 @@ def test_co_watched_movies_against_brute_force(spark, m):
     assert co_watched_movies(ratings.limit(0), movies, 5, m).count() == 0
 
 
+def test_only_pairs_that_count_leave_a_task(monkeypatch):
+    monkeypatch.setattr(audience, "VIEWERS_AT_ONCE", 7)
+    pick = random.Random(5)
+    first, second = ({u: sorted(pick.sample(range(start, start + 20), pick.randint(1, 12))) for u in users}
+                     for start, users in ((0, range(150)), (10, range(50, 250))))
+    tables = (pa.table({"user_id": list(side), "movies": pa.array(side.values(), pa.list_(pa.int64()))})
+              for side in (first, second))
+    found = audience.common_viewers(*tables, 12)
+    expected = {(a, b): sum(a in first[u] and b in second[u] for u in range(50, 150))
+                for a in range(20) for b in range(10, 30) if a != b}
+    got = {(r["a"], r["b"]): r["common_viewers"] for r in found.to_pylist()}
+    assert got == {pair: n for pair, n in expected.items() if n >= 12} and 0 < len(got) < len(expected)
+
+
 def changes(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
