@@ -10,9 +10,10 @@ import pytest
 from cinemetrics import schemas
 from cinemetrics.operators.hindsight import score_against_mean_then
 from cinemetrics.operators.preference import preference_ranking, without_habits
-from cinemetrics.operators.title_search import ranked_title_search
+from cinemetrics.operators.title_search import likely_titles, ranked_title_search, title_index
 from cinemetrics.plans import approximate, loads, movies, quality, requests
 from cinemetrics.plans.common import load
+from cinemetrics.storage import write_table
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
 JOBS = {
@@ -71,6 +72,14 @@ def test_common_words_lose_no_title(spark):
     assert usual and sorted(usual, key=repr) == sorted(few, key=repr)
 
 
+def test_common_words_alone_bring_few_titles(spark):
+    """Made-up titles that all hold one of two common words; the texts ask for both and for an unknown one."""
+    movies = spark.range(400).selectExpr("id AS movie_id", "concat(if(id % 2 = 0, 'river ', 'road '), id) AS title", "'x' AS genres")
+    texts = spark.range(50).selectExpr("array('river', 'road', concat('z', id)) AS words")
+    index = write_table(spark, title_index(movies), "title_index")
+    assert likely_titles(texts, index, 10, 100).count() == 50 * 2 * 10
+
+
 def test_preferences_solve_the_least_squares_problem(spark):
     ratings, catalogue = load(spark, data_dir("odd"))
     found = preference_ranking(ratings, catalogue).orderBy("rank").collect()
