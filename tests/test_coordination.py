@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from cinemetrics import schemas
+from cinemetrics.operators import coordination
 from cinemetrics.operators.coordination import coordinated_raters
 
 
@@ -48,5 +49,20 @@ def test_groups_against_brute_force(spark, seed, least_movies, least_share):
     assert any(size > 1 for _, _, size, _ in expected) and any(size == 1 for _, _, size, _ in expected)
 
 
+def test_meetings_across_stretches_of_time(spark, monkeypatch):
+    monkeypatch.setattr(coordination, "SLOTS", 1)
+    test_groups_against_brute_force(spark, 4, 2, 0.3)
+
+
+def test_ratings_without_company_are_not_written(spark, monkeypatch):
+    written = []
+    write = coordination.write_table
+    monkeypatch.setattr(coordination, "write_table", lambda *args: written.append(write(*args)) or written[-1])
+    # Made-up accounts that rate the same movies, each in an hour of its own.
+    rows = [(user, movie, 4.0, 20_000 * user + movie) for user in range(20) for movie in range(10)]
+    assert coordinated_raters(spark.createDataFrame(rows, schemas.RATINGS)).where("group_size = 1").count() == 20
+    assert written and sum(table.count() for table in written) == 0
+
+
 def test_no_ratings_give_no_groups(spark):
     assert coordinated_raters(spark.createDataFrame([], schemas.RATINGS)).count() == 0
